@@ -1,0 +1,68 @@
+"""Frequent items in one pass (Misra-Gries summaries).
+
+Each partition keeps at most ``k`` counters: after counting its values, the
+(k+1)-th largest count is subtracted from every counter and non-positive
+counters are dropped.  Summing the per-partition summaries by value gives an
+estimate that undercounts by at most n / (k + 1) for every value, where n is
+the number of rows.  Only the summaries (at most k rows per partition) are
+shuffled, however skewed or high-cardinality the column is.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_TOTAL = "__rows__"
+
+
+def _summaries(column: str, k: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: pd.Series | None = None
+        rows = 0
+        for pdf in batches:
+            rows += len(pdf)
+            c = pdf[column].value_counts(dropna=True)
+            counts = c if counts is None else counts.add(c, fill_value=0)
+            if len(counts) > 4 * k:
+                counts = _prune(counts, k)
+        if counts is not None and len(counts) > k:
+            counts = _prune(counts, k)
+        out = pd.DataFrame({"value": [] if counts is None else counts.index.astype(str),
+                            "count": [] if counts is None else counts.values.astype("int64"),
+                            "is_total": False})
+        total = pd.DataFrame({"value": [None], "count": [rows], "is_total": [True]})
+        yield pd.concat([out, total], ignore_index=True)
+    return summarize
+
+
+def _prune(counts: pd.Series, k: int) -> pd.Series:
+    """Subtract the (k+1)-th largest count and drop counters at or below 0."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    reduced = counts - cut
+    return reduced[reduced > 0]
+
+
+def frequent_items(df: DataFrame, column: str, k: int = 2000) -> DataFrame:
+    """Estimated counts of the most frequent values, plus the row total.
+
+    Returns ``value``, ``estimate`` (never above the true count, at most
+    n / (k + 1) below it) and ``n`` (rows read).
+    """
+    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
+        _summaries(column, k), "value string, count bigint, is_total boolean")
+    merged = summaries.groupBy("value", "is_total").agg(F.sum("count").alias("count"))
+    n = merged.where("is_total").select(F.sum("count")).scalar()
+    return merged.where(~F.col("is_total")).select(
+        "value", F.col("count").alias("estimate"), n.alias("n"))
+
+
+def heavy_hitters(df: DataFrame, column: str, share: float, k: int = 2000) -> DataFrame:
+    """Values whose estimated share of rows reaches ``share``."""
+    items = frequent_items(df, column, k)
+    return items.where(F.col("estimate") >= F.col("n") * F.lit(share))
