@@ -291,7 +291,7 @@ def column_profile(spark, source_dir):
 def column_profile_approx(spark, source_dir):
     w = _w(spark, source_dir)
     return integrity.source_profiles({t.name: w.extracts(t) for t in src.SOURCES.values()},
-                                     approx_rsd=0.01)
+                                     approx=True)
 
 
 # -- reports -----------------------------------------------------------------------------

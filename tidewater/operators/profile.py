@@ -2,27 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+_SKETCHABLE = (T.IntegerType, T.LongType, T.StringType, T.BinaryType)
 
-def column_profile(df: DataFrame, table_name: str, approx_rsd: float | None = None) -> DataFrame:
+
+def sketch_input(df: DataFrame, name: str) -> Column:
+    """A column in a type the HLL sketch accepts; other types go through
+    their text form, which is one-to-one for dates, times and decimals."""
+    col = F.col(f"`{name}`")
+    return col if isinstance(df.schema[name].dataType, _SKETCHABLE) else col.cast("string")
+
+
+def approx_distinct(df: DataFrame, name: str, lg_config_k: int = 14) -> Column:
+    """Distinct non-NULL values estimated with a mergeable HLL sketch
+    (2^lg_config_k buckets; about 0.8% relative error at 14)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(df, name), lg_config_k))
+
+
+def column_profile(df: DataFrame, table_name: str, approx: bool = False) -> DataFrame:
     """One row per column with row, NULL and distinct-value counts.
 
-    With ``approx_rsd`` the distinct counts come from HyperLogLog++ sketches
-    with that relative standard deviation (one cheap pass, no shuffle of
-    values); otherwise they are exact.
+    With ``approx`` the distinct counts come from HLL sketches (one cheap
+    pass with a fixed-size state per column, no shuffle of values);
+    otherwise they are exact.
     """
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(df.columns):
         col = F.col(f"`{c}`")
         aggs.append(F.count_if(col.isNull()).alias(f"__n{i}"))
-        if approx_rsd is None:
-            aggs.append(F.count_distinct(col).alias(f"__d{i}"))
+        if approx:
+            aggs.append(approx_distinct(df, c).alias(f"__d{i}"))
         else:
-            aggs.append(F.approx_count_distinct(col, approx_rsd).alias(f"__d{i}"))
+            aggs.append(F.count_distinct(col).alias(f"__d{i}"))
     stats = df.agg(*aggs)
-    distinct_name = "DISTINCT_COUNT" if approx_rsd is None else "APPROX_DISTINCT"
+    distinct_name = "APPROX_DISTINCT" if approx else "DISTINCT_COUNT"
     rows = F.array(*[
         F.struct(F.lit(table_name).alias("TABLE_NAME"), F.lit(c).alias("COLUMN_NAME"),
                  F.col("__rows").cast("bigint").alias("ROW_COUNT"),

@@ -7,15 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.keys import month_start
+from tidewater.operators.profile import approx_distinct
 from tidewater.operators.sketches import heavy_hitters
 
 
-def approx_distinct_customers_by_month(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact orders and HyperLogLog++ distinct customers per order month."""
+def approx_distinct_customers_by_month(orders: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Exact orders and sketched distinct customers per order month.
+
+    The per-month HLL sketches are mergeable, so months (or days) can be
+    sketched once and combined later without rereading orders.
+    """
     o = orders.where(~F.col("IS_CANCELLED"))
     return o.groupBy(month_start("ORDER_DATE").alias("MONTH")).agg(
         F.count(F.lit(1)).alias("ORDERS"),
-        F.approx_count_distinct("CUSTOMER_NUMBER", rsd).cast("bigint").alias("APPROX_CUSTOMERS"))
+        approx_distinct(o, "CUSTOMER_NUMBER", lg_config_k).cast("bigint").alias("APPROX_CUSTOMERS"))
 
 
 def approx_fulfillment_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataFrame:

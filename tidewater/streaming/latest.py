@@ -1,86 +1,77 @@
 """Latest row per key over a stream, and aggregates that follow it.
 
-``latest_changes`` keeps, per key, the row that wins so far (greatest
-ordering columns, NULLs lowest) in Spark's state store and emits a change
-whenever the winner is replaced: the old winner with sign -1 and the new one
-with sign +1.  Late or repeated deliveries therefore correct earlier results
-instead of adding to them.
-
-``maintain_aggregate`` folds those changes into a small aggregate table in a
-``foreachBatch`` sink.  Each micro-batch writes a new generation named by its
-batch id; a batch that was already written (a restart after the write but
-before the commit) is skipped, so every change is applied exactly once.
+``latest_deliveries`` is a native streaming aggregation (its state lives in
+Spark's state store, one entry per key) that keeps every delivery of a key
+together with the time of the micro-batch that brought it; each micro-batch
+emits only the keys it touched.  ``maintain_aggregate`` turns those keys
+into signed changes: the best delivery from earlier micro-batches is the
+previous winner (sign -1), the best delivery overall is the new winner (sign
++1); when they are equal nothing changes.  "Best" means greatest ordering
+columns with NULLs lowest, so late or repeated deliveries correct earlier
+results instead of adding to them.
+
+The changes are folded into a small aggregate table in a ``foreachBatch``
+sink.  Each micro-batch writes a new generation named by its batch id; a
+batch that was already written (a restart after the write but before the
+commit) is skipped, so every change is applied exactly once.  All of this
+runs in the JVM: no Python code runs per key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.operators import generations as gen
 
 
-def _rank_key(row: Sequence, positions: Sequence[int]) -> tuple:
-    # NULL sorts below every value, so the greatest key has NULLs last.
-    return tuple((v is not None, v if v is not None else 0)
-                 for v in (row[i] for i in positions))
-
-
-def latest_changes(stream: DataFrame, keys: Sequence[str], order_by: Sequence[str],
-                   values: Sequence[str]) -> DataFrame:
-    """Changes of the winning row per key: ``SIGN`` (+1 or -1) and ``values``."""
-    cols = list(dict.fromkeys([*order_by, *values]))
-    state_schema = T.StructType([stream.schema[c] for c in cols])
-    out_schema = T.StructType([T.StructField("SIGN", T.IntegerType(), False)]
-                              + [stream.schema[c] for c in values])
-    order_pos = [cols.index(c) for c in order_by]
-    value_pos = [cols.index(c) for c in values]
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame],
-               state: GroupState) -> Iterator[pd.DataFrame]:
-        best = state.get if state.exists else None
-        old = best
-        for pdf in batches:
-            for row in pdf[cols].itertuples(index=False, name=None):
-                row = tuple(None if (not isinstance(v, (str, bytes)) and pd.isna(v)) else v
-                            for v in row)
-                if best is None or _rank_key(row, order_pos) > _rank_key(best, order_pos):
-                    best = row
-        if best is None or (old is not None and tuple(best) == tuple(old)):
-            return
-        state.update(tuple(best))
-        rows = []
-        if old is not None:
-            rows.append([-1] + [old[i] for i in value_pos])
-        rows.append([1] + [best[i] for i in value_pos])
-        yield pd.DataFrame(rows, columns=["SIGN", *values])
-
-    return stream.select(*keys, *[c for c in cols if c not in keys]).groupBy(*keys) \
-        .applyInPandasWithState(update, out_schema, state_schema, "append",
-                                GroupStateTimeout.NoTimeout)
-
-
-def maintain_aggregate(changes: DataFrame, group_by: Sequence[str],
-                       measures: dict[str, object], store: str, checkpoint: str,
-                       keep: object | None = None, available_now: bool = True) -> StreamingQuery:
-    """Fold signed changes into an aggregate table kept as generations.
-
-    ``measures`` maps output names to expressions over one change row (the
-    sign already applied by the caller); they are summed per group.  ``keep``
-    filters the groups that stay in the table (for example non-empty ones).
+def latest_deliveries(stream: DataFrame, keys: Sequence[str], order_by: Sequence[str],
+                      values: Sequence[str]) -> DataFrame:
+    """Per key, every delivery so far as ``(arrived, row)`` where ``row``
+    holds the ordering columns (compared in order) and then ``values``."""
+    fields = [F.col(c).alias(f"o{i}") for i, c in enumerate(order_by)]
+    fields += [F.col(v).alias(f"v_{v}") for v in values]
+    stamped = stream.withColumn("__arrived", F.current_timestamp())
+    delivery = F.struct(F.col("__arrived").alias("arrived"), F.struct(*fields).alias("row"))
+    return stamped.groupBy(*keys).agg(F.collect_list(delivery).alias("deliveries"))
+
+
+def signed_changes(touched: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Signed changes of the winning row for the keys of one micro-batch."""
+    deliveries = F.col("deliveries")
+    now = F.array_max(F.transform(deliveries, lambda d: d["arrived"]))
+    earlier = F.filter(deliveries, lambda d: d["arrived"] < now)
+    old = F.array_max(F.transform(earlier, lambda d: d["row"]))
+    new = F.array_max(F.transform(deliveries, lambda d: d["row"]))
+    changed = old.isNull() | (old != new)
+
+    def signed(sign: int, row: Column) -> Column:
+        return F.struct(F.lit(sign).alias("SIGN"), *[row[f"v_{v}"].alias(v) for v in values])
+    pair = F.array(F.when(old.isNotNull() & changed, signed(-1, old)),
+                   F.when(changed, signed(1, new)))
+    return (touched.select(F.explode(F.filter(pair, lambda x: x.isNotNull())).alias("c"))
+            .select("c.*"))
+
+
+def maintain_aggregate(deliveries: DataFrame, values: Sequence[str], group_by: dict[str, Column],
+                       measures: dict[str, Column], store: str, checkpoint: str,
+                       keep: Column | None = None, available_now: bool = True) -> StreamingQuery:
+    """Fold the winners' changes into an aggregate table kept as generations.
+
+    ``measures`` maps output names to expressions over one change row (with
+    its ``SIGN``); they are summed per ``group_by`` (output name to expression).  ``keep`` filters the
+    groups that stay in the table (for example non-empty ones).
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark: SparkSession = batch.sparkSession
         label = f"{batch_id:012d}"
         if label in gen.list_generations(spark, store):
             return
-        delta = batch.groupBy(*group_by).agg(
+        changes = signed_changes(batch, values)
+        delta = changes.groupBy(*[e.alias(n) for n, e in group_by.items()]).agg(
             *[F.sum(expr).alias(name) for name, expr in measures.items()])
         latest = gen.latest_generation(spark, store)
         merged = delta
@@ -91,9 +82,10 @@ def maintain_aggregate(changes: DataFrame, group_by: Sequence[str],
             merged = merged.where(keep)
         gen.write_generation(merged, store, label)
 
-    writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = (deliveries.writeStream.outputMode("update").foreachBatch(apply)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.outputMode("append").start()
+    return writer.start()
 
 
 def read_aggregate(spark: SparkSession, store: str) -> DataFrame | None:

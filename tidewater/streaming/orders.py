@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.functions.text import clean_upper
 from tidewater.sources import extracts as src
 from tidewater.streaming.append import read_landed
-from tidewater.streaming.latest import latest_changes, maintain_aggregate, read_aggregate
+from tidewater.streaming.latest import latest_deliveries, maintain_aggregate, read_aggregate
 
 MONEY = "decimal(18,2)"
 
@@ -27,9 +27,10 @@ def start_order_status_counts(spark: SparkSession, landing_dir: str, work_dir: s
     stream = stream.withColumn("current_status", clean_upper("status"))
     order = ["loadTime", "orderDate", "requiredDate", "shippedDate", "status", "comments",
              "customerNumber"]
-    changes = latest_changes(stream, ["orderNumber"], order, ["current_status"])
+    deliveries = latest_deliveries(stream, ["orderNumber"], order, ["current_status"])
     return maintain_aggregate(
-        changes.withColumnRenamed("current_status", "STATUS"), ["STATUS"], {"ORDERS": F.col("SIGN").cast("bigint")},
+        deliveries, ["current_status"], {"STATUS": F.col("current_status")},
+        {"ORDERS": F.col("SIGN").cast("bigint")},
         f"{work_dir}/status_counts", f"{work_dir}/checkpoint",
         keep=F.col("ORDERS") != 0, available_now=available_now)
 
@@ -45,14 +46,15 @@ def start_payments_daily(spark: SparkSession, landing_dir: str, work_dir: str,
     """Keep daily payment and refund counts and net amounts, each check
     counted once (its latest delivery), late deliveries included."""
     stream = read_landed(spark, landing_dir, src.PAYMENTS, files_per_batch)
-    changes = latest_changes(stream, ["customerNumber", "checkNumber"],
-                             ["loadTime", "paymentDate", "amount"], ["paymentDate", "amount"])
-    sign = F.col("SIGN")
+    deliveries = latest_deliveries(stream, ["customerNumber", "checkNumber"],
+                                   ["loadTime", "paymentDate", "amount"],
+                                   ["paymentDate", "amount"])
+    sign, amount = F.col("SIGN"), F.col("amount")
     return maintain_aggregate(
-        changes.withColumnRenamed("paymentDate", "PAYMENT_DATE"), ["PAYMENT_DATE"],
-        {"PAYMENTS": (sign * (F.col("amount") >= 0).cast("int")).cast("bigint"),
-         "REFUNDS": (sign * (F.col("amount") < 0).cast("int")).cast("bigint"),
-         "NET_AMOUNT": (sign.cast("decimal(10,0)") * F.col("amount")).cast(MONEY)},
+        deliveries, ["paymentDate", "amount"], {"PAYMENT_DATE": F.col("paymentDate")},
+        {"PAYMENTS": (sign * (amount >= 0).cast("int")).cast("bigint"),
+         "REFUNDS": (sign * (amount < 0).cast("int")).cast("bigint"),
+         "NET_AMOUNT": (sign.cast("decimal(10,0)") * amount).cast(MONEY)},
         f"{work_dir}/payments_daily", f"{work_dir}/checkpoint",
         keep=(F.col("PAYMENTS") + F.col("REFUNDS")) > 0, available_now=available_now)
 
