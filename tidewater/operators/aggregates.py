@@ -34,13 +34,14 @@ def running_total(df: DataFrame, partition: Sequence[str], order: Sequence[str],
 
 
 def nearest_rank_percentiles(df: DataFrame, group: Sequence[str], value: str,
-                             percents: dict[str, int]) -> DataFrame:
+                             percents: dict[str, int], count_name: str = "N") -> DataFrame:
     """Exact nearest-rank percentiles: for q, the smallest value v such that
     at least q% of the group's values are <= v.
 
     Values are first counted per (group, value), so the work per group is
     proportional to its number of distinct values, not its rows; the rank
-    test uses integer arithmetic only.
+    test uses integer arithmetic only.  ``count_name`` holds the number of
+    non-NULL values per group.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(
         F.count(F.lit(1)).alias("__n"))
@@ -51,4 +52,4 @@ def nearest_rank_percentiles(df: DataFrame, group: Sequence[str], value: str,
     })
     aggs = [F.min(F.when(F.col("__cum") * 100 >= F.col("__total") * q, F.col(value))).alias(name)
             for name, q in percents.items()]
-    return cum.groupBy(*group).agg(F.max("__total").alias("__count"), *aggs)
+    return cum.groupBy(*group).agg(F.max("__total").alias(count_name), *aggs)

@@ -254,8 +254,9 @@ def fulfillment_time_percentiles(orders: DataFrame) -> DataFrame:
     shipped = _open_orders(orders).where(F.col("DAYS_TO_SHIP").isNotNull()).withColumn(
         "ORDER_YEAR", F.year("ORDER_DATE"))
     p = nearest_rank_percentiles(shipped, ["ORDER_YEAR"], "DAYS_TO_SHIP",
-                                 {"P50": 50, "P90": 90, "P99": 99, "MAX_DAYS": 100})
-    return p.select("ORDER_YEAR", F.col("__count").cast("bigint").alias("SHIPPED_ORDERS"),
+                                 {"P50": 50, "P90": 90, "P99": 99, "MAX_DAYS": 100},
+                                 count_name="SHIPPED_ORDERS")
+    return p.select("ORDER_YEAR", F.col("SHIPPED_ORDERS").cast("bigint").alias("SHIPPED_ORDERS"),
                     "P50", "P90", "P99", "MAX_DAYS")
 
 
