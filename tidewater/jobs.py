@@ -406,3 +406,28 @@ def approx_fulfillment_quantiles(spark, source_dir):
 
 def approx_top_products(spark, source_dir):
     return approx.approx_top_products(_w(spark, source_dir).extracts(src.ORDER_DETAILS))
+
+
+# -- models --------------------------------------------------------------------------------
+
+def late_shipment_model(spark, source_dir):
+    """Open orders scored with their probability of shipping late."""
+    from tidewater.plans import models
+    w = _w(spark, source_dir)
+    return models.late_shipment_model(w.silver_orders, w.silver_order_items, w.silver_customers,
+                                      holdout_from=w.as_of.replace(year=w.as_of.year - 1))
+
+
+def customer_segments(spark, source_dir):
+    """Ordering customers grouped into spend-ranked segments."""
+    from tidewater.plans import models
+    w = _w(spark, source_dir)
+    return models.customer_segments(w.silver_orders, w.silver_order_items, w.silver_customers,
+                                    w.as_of)
+
+
+def demand_forecast(spark, source_dir):
+    """Next month's quantity per product line, with a back-test error."""
+    from tidewater.plans import models
+    w = _w(spark, source_dir)
+    return models.demand_forecast(w.silver_orders, w.silver_order_items, w.silver_products)
