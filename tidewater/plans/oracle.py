@@ -469,6 +469,247 @@ SELECT A AS PRODUCT_A, B AS PRODUCT_B, t AS ORDERS_TOGETHER, t / n.n AS SUPPORT,
 FROM p, n, c ca, c cb WHERE ca.PRODUCT_CODE = A AND cb.PRODUCT_CODE = B"""
 
 
+# -- reports on the facts -----------------------------------------------------------
+
+def _gold_ctes() -> str:
+    return (f"{_silver_ctes()}, dc AS ({DIM_CUSTOMER_SCD2}), dp AS ({DIM_PRODUCT_SCD2}), "
+            f"de AS ({DIM_EMPLOYEE_SCD2}), f AS ({FACT_ORDER_ITEMS})")
+
+
+MONTHLY_SALES_BY_PRODUCT_LINE = f"""WITH {_gold_ctes()}
+SELECT date_trunc('month', f.ORDER_DATE) AS MONTH, dp.PRODUCT_LINE,
+  count(DISTINCT f.ORDER_NUMBER) AS ORDERS, CAST(sum(f.QUANTITY_ORDERED) AS BIGINT) AS QUANTITY,
+  CAST(sum(f.LINE_REVENUE) AS DECIMAL(18,2)) AS REVENUE, CAST(sum(f.LINE_COST) AS DECIMAL(18,2)) AS COST,
+  CAST(sum(f.LINE_PROFIT) AS DECIMAL(18,2)) AS PROFIT
+FROM f JOIN dp USING (PRODUCT_KEY) GROUP BY 1, 2"""
+
+SALES_BY_COUNTRY_REGION = f"""WITH {_gold_ctes()}
+SELECT CAST(year(f.ORDER_DATE) AS INTEGER) AS ORDER_YEAR, dc.COUNTRY, {_region('dc.COUNTRY')} AS REGION,
+  count(DISTINCT dc.CUSTOMER_NUMBER) AS CUSTOMERS, count(DISTINCT f.ORDER_NUMBER) AS ORDERS,
+  CAST(sum(f.LINE_REVENUE) AS DECIMAL(18,2)) AS REVENUE, CAST(sum(f.LINE_PROFIT) AS DECIMAL(18,2)) AS PROFIT
+FROM f JOIN dc USING (CUSTOMER_KEY) GROUP BY 1, 2"""
+
+SALES_CUBE = f"""WITH {_gold_ctes()},
+x AS (SELECT CAST(year(f.ORDER_DATE) AS INTEGER) AS y, dp.PRODUCT_LINE AS l, dc.COUNTRY AS c,
+             f.LINE_REVENUE AS r, f.LINE_PROFIT AS p
+      FROM f JOIN dp USING (PRODUCT_KEY) JOIN dc USING (CUSTOMER_KEY))
+SELECT CAST(grouping(y, l, c) AS INTEGER) AS GROUPING_ID, y AS ORDER_YEAR, l AS PRODUCT_LINE,
+  c AS COUNTRY, count(*) AS LINES, CAST(sum(r) AS DECIMAL(18,2)) AS REVENUE,
+  CAST(sum(p) AS DECIMAL(18,2)) AS PROFIT
+FROM x GROUP BY CUBE (y, l, c)"""
+
+TOP_PRODUCTS_PER_LINE = f"""WITH {_gold_ctes()},
+pp AS (SELECT dp.PRODUCT_LINE, dp.PRODUCT_CODE, dp.PRODUCT_NAME,
+              CAST(sum(f.LINE_REVENUE) AS DECIMAL(18,2)) AS REVENUE,
+              CAST(sum(f.QUANTITY_ORDERED) AS BIGINT) AS QUANTITY
+       FROM f JOIN dp USING (PRODUCT_KEY) GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY PRODUCT_LINE ORDER BY REVENUE DESC, PRODUCT_CODE)
+                AS rk FROM pp)
+SELECT PRODUCT_LINE, CAST(rk AS INTEGER) AS RANK_IN_LINE, PRODUCT_CODE, PRODUCT_NAME, REVENUE,
+  QUANTITY FROM r WHERE rk <= 5"""
+
+YOY_GROWTH_BY_PRODUCT_LINE = f"""WITH {_gold_ctes()},
+y AS (SELECT dp.PRODUCT_LINE, CAST(year(f.ORDER_DATE) AS INTEGER) AS ORDER_YEAR,
+             CAST(sum(f.LINE_REVENUE) AS DECIMAL(18,2)) AS REVENUE
+      FROM f JOIN dp USING (PRODUCT_KEY) GROUP BY 1, 2)
+SELECT a.PRODUCT_LINE, a.ORDER_YEAR, a.REVENUE, b.REVENUE AS PREV_REVENUE,
+  CASE WHEN b.REVENUE <> 0 THEN CAST((a.REVENUE - b.REVENUE) AS DOUBLE) * 100 / CAST(b.REVENUE AS DOUBLE)
+  END AS GROWTH_PCT
+FROM y a LEFT JOIN y b ON a.PRODUCT_LINE IS NOT DISTINCT FROM b.PRODUCT_LINE
+  AND b.ORDER_YEAR = a.ORDER_YEAR - 1"""
+
+SALES_REP_PERFORMANCE = f"""WITH {_gold_ctes()},
+x AS (SELECT dc.SALES_REP_EMPLOYEE_NUMBER AS REP_EMPLOYEE_NUMBER,
+             CAST(year(f.ORDER_DATE) AS INTEGER) AS ORDER_YEAR, dc.CUSTOMER_NUMBER,
+             f.ORDER_NUMBER, f.LINE_REVENUE, f.LINE_PROFIT
+      FROM f JOIN dc USING (CUSTOMER_KEY)),
+g AS (SELECT REP_EMPLOYEE_NUMBER, ORDER_YEAR, count(DISTINCT CUSTOMER_NUMBER) AS CUSTOMERS,
+             count(DISTINCT ORDER_NUMBER) AS ORDERS,
+             CAST(sum(LINE_REVENUE) AS DECIMAL(18,2)) AS REVENUE,
+             CAST(sum(LINE_PROFIT) AS DECIMAL(18,2)) AS PROFIT FROM x GROUP BY 1, 2)
+SELECT g.REP_EMPLOYEE_NUMBER, g.ORDER_YEAR, de.FULL_NAME AS REP_NAME, g.CUSTOMERS, g.ORDERS,
+  g.REVENUE, g.PROFIT
+FROM g LEFT JOIN de ON de.EMPLOYEE_NUMBER = g.REP_EMPLOYEE_NUMBER AND de.IS_CURRENT"""
+
+OFFICE_SALES = f"""WITH {_gold_ctes()}, sof AS ({SILVER_OFFICES}),
+x AS (SELECT de.OFFICE_CODE, CAST(year(f.ORDER_DATE) AS INTEGER) AS ORDER_YEAR, f.ORDER_NUMBER,
+             f.LINE_REVENUE, f.LINE_PROFIT
+      FROM f JOIN dc USING (CUSTOMER_KEY)
+      LEFT JOIN de ON de.EMPLOYEE_NUMBER = dc.SALES_REP_EMPLOYEE_NUMBER AND de.IS_CURRENT)
+SELECT x.OFFICE_CODE, x.ORDER_YEAR, sof.TERRITORY, count(DISTINCT x.ORDER_NUMBER) AS ORDERS,
+  CAST(sum(x.LINE_REVENUE) AS DECIMAL(18,2)) AS REVENUE,
+  CAST(sum(x.LINE_PROFIT) AS DECIMAL(18,2)) AS PROFIT
+FROM x LEFT JOIN sof ON sof.OFFICE_CODE = x.OFFICE_CODE GROUP BY 1, 2, 3"""
+
+CHECK_LINE_PROFIT = f"""WITH {_gold_ctes()}
+SELECT ORDER_ITEM_KEY, LINE_REVENUE, LINE_COST, LINE_PROFIT,
+  CAST(LINE_REVENUE - LINE_COST AS DECIMAL(18,2)) AS EXPECTED_PROFIT,
+  CAST(abs(LINE_PROFIT - (LINE_REVENUE - LINE_COST)) AS DECIMAL(18,2)) AS PROFIT_DIFF
+FROM f WHERE abs(LINE_PROFIT - (LINE_REVENUE - LINE_COST)) >= 0.01"""
+
+CHECK_FACT_CUSTOMER_FK = f"""WITH {_gold_ctes()}
+SELECT ORDER_ITEM_KEY, ORDER_NUMBER, CUSTOMER_KEY FROM f
+WHERE CUSTOMER_KEY IS NULL OR CUSTOMER_KEY NOT IN (SELECT CUSTOMER_KEY FROM dc
+                                                   WHERE CUSTOMER_KEY IS NOT NULL)"""
+
+CHECK_ONE_CURRENT_EMPLOYEE = f"""WITH d AS ({DIM_EMPLOYEE_SCD2})
+SELECT EMPLOYEE_NUMBER, CAST(count(*) FILTER (WHERE IS_CURRENT) AS BIGINT) AS CURRENT_VERSION_COUNT
+FROM d GROUP BY 1 HAVING count(*) FILTER (WHERE IS_CURRENT) > 1"""
+
+CHECK_ONE_CURRENT_PRODUCT = f"""WITH d AS ({DIM_PRODUCT_SCD2})
+SELECT PRODUCT_CODE, CAST(count(*) FILTER (WHERE IS_CURRENT) AS BIGINT) AS CURRENT_VERSION_COUNT
+FROM d GROUP BY 1 HAVING count(*) FILTER (WHERE IS_CURRENT) > 1"""
+
+CHECK_PRODUCT_PRICES = f"""WITH d AS ({DIM_PRODUCT_SCD2})
+SELECT PRODUCT_KEY, PRODUCT_CODE, PRODUCT_NAME, BUY_PRICE, MSRP,
+  CASE WHEN BUY_PRICE <> 0 THEN CAST(sign(MSRP * 100) * sign(BUY_PRICE * 100) *
+    ((200 * abs(CAST(MSRP * 100 AS HUGEINT)) + abs(CAST(BUY_PRICE * 100 AS HUGEINT)))
+     // (2 * abs(CAST(BUY_PRICE * 100 AS HUGEINT)))) AS DECIMAL(18,0)) / 100 END AS PRICE_RATIO
+FROM d WHERE BUY_PRICE <= 0 OR MSRP <= 0 OR MSRP < BUY_PRICE OR BUY_PRICE > 10000
+   OR MSRP > 10000 OR (BUY_PRICE <> 0 AND MSRP / BUY_PRICE > 10)"""
+
+CHECK_SCD2_RANGES = f"""WITH d AS ({DIM_CUSTOMER_SCD2})
+SELECT CUSTOMER_KEY, CUSTOMER_NUMBER, CUSTOMER_NAME, VALID_FROM, VALID_TO, IS_CURRENT FROM d
+WHERE VALID_FROM >= VALID_TO OR (IS_CURRENT AND VALID_TO < TIMESTAMP '2024-06-30 00:00:00')"""
+
+# -- history explained ----------------------------------------------------------------
+
+CUSTOMER_CHANGE_LOG = f"""WITH h AS ({CUSTOMERS_SNAPSHOT}),
+v AS (SELECT CUSTOMER_NUMBER, SCD_VALID_FROM AS CHANGED_AT,
+             [CUSTOMER_NAME, CONTACT_LAST_NAME, CONTACT_FIRST_NAME, PHONE, ADDRESS_LINE_1,
+              ADDRESS_LINE_2, CITY, STATE, POSTAL_CODE, COUNTRY,
+              CAST(SALES_REP_EMPLOYEE_NUMBER AS VARCHAR), CAST(CREDIT_LIMIT AS VARCHAR)] AS n
+      FROM h),
+p AS (SELECT *, lag(n) OVER (PARTITION BY CUSTOMER_NUMBER ORDER BY CHANGED_AT) AS o FROM v),
+z AS (SELECT CUSTOMER_NUMBER, CHANGED_AT, unnest(['CUSTOMER_NAME', 'CONTACT_LAST_NAME',
+        'CONTACT_FIRST_NAME', 'PHONE', 'ADDRESS_LINE_1', 'ADDRESS_LINE_2', 'CITY', 'STATE',
+        'POSTAL_CODE', 'COUNTRY', 'SALES_REP_EMPLOYEE_NUMBER', 'CREDIT_LIMIT']) AS COLUMN_NAME,
+        unnest(o) AS OLD_VALUE, unnest(n) AS NEW_VALUE FROM p WHERE o IS NOT NULL)
+SELECT * FROM z WHERE OLD_VALUE IS DISTINCT FROM NEW_VALUE"""
+
+PRODUCT_PRICE_CHANGES = f"""WITH h AS ({PRODUCTS_SNAPSHOT}),
+p AS (SELECT PRODUCT_CODE, SCD_VALID_FROM AS CHANGED_AT,
+             lag(BUY_PRICE) OVER w AS OLD_BUY_PRICE, BUY_PRICE AS NEW_BUY_PRICE,
+             lag(MSRP) OVER w AS OLD_MSRP, MSRP AS NEW_MSRP, row_number() OVER w AS rn
+      FROM h WINDOW w AS (PARTITION BY PRODUCT_CODE ORDER BY SCD_VALID_FROM))
+SELECT PRODUCT_CODE, CHANGED_AT, OLD_BUY_PRICE, NEW_BUY_PRICE, OLD_MSRP, NEW_MSRP,
+  CAST(NEW_BUY_PRICE - OLD_BUY_PRICE AS DECIMAL(12,2)) AS BUY_PRICE_DELTA
+FROM p WHERE rn > 1 AND (OLD_BUY_PRICE IS DISTINCT FROM NEW_BUY_PRICE
+                         OR OLD_MSRP IS DISTINCT FROM NEW_MSRP)"""
+
+POINT_IN_TIME_ORDER_ITEMS = f"""WITH {_silver_ctes()}, dc AS ({DIM_CUSTOMER_SCD2}),
+dp AS ({DIM_PRODUCT_SCD2}),
+l AS (SELECT i.ORDER_NUMBER, i.PRODUCT_CODE, i.QUANTITY_ORDERED, i.LINE_REVENUE, o.CUSTOMER_NUMBER,
+             o.ORDER_DATE, CAST(o.ORDER_DATE AS TIMESTAMP) AS t
+      FROM si i JOIN oo o USING (ORDER_NUMBER))
+SELECT l.ORDER_NUMBER, l.PRODUCT_CODE, l.ORDER_DATE, c.CUSTOMER_KEY, p.PRODUCT_KEY, p.BUY_PRICE,
+  l.LINE_REVENUE, CAST(l.QUANTITY_ORDERED * p.BUY_PRICE AS DECIMAL(18,2)) AS LINE_COST,
+  CAST(l.LINE_REVENUE - l.QUANTITY_ORDERED * p.BUY_PRICE AS DECIMAL(18,2)) AS LINE_PROFIT
+FROM l
+JOIN dc c ON c.CUSTOMER_NUMBER = l.CUSTOMER_NUMBER
+  AND ((c.VALID_FROM <= l.t AND l.t < c.VALID_TO) OR (c.VERSION_NUMBER = 1 AND l.t < c.VALID_FROM))
+JOIN dp p ON p.PRODUCT_CODE = l.PRODUCT_CODE
+  AND ((p.VALID_FROM <= l.t AND l.t < p.VALID_TO) OR (p.VERSION_NUMBER = 1 AND l.t < p.VALID_FROM))"""
+
+# -- integrity and profiles --------------------------------------------------------------
+
+ORPHAN_REFERENCES = f"""WITH {_silver_ctes()}, se AS ({SILVER_EMPLOYEES}), sof AS ({SILVER_OFFICES}),
+spl AS ({SILVER_PRODUCT_LINES})
+SELECT 'orders.CUSTOMER_NUMBER' AS RELATION, CAST(ORDER_NUMBER AS VARCHAR) AS CHILD_KEY,
+  CAST(CUSTOMER_NUMBER AS VARCHAR) AS MISSING_VALUE FROM so
+  WHERE CUSTOMER_NUMBER IS NOT NULL AND CUSTOMER_NUMBER NOT IN (SELECT CUSTOMER_NUMBER FROM sc)
+UNION ALL SELECT 'payments.CUSTOMER_NUMBER', CAST(CUSTOMER_NUMBER AS VARCHAR) || '|' || coalesce(CHECK_NUMBER, ''),
+  CAST(CUSTOMER_NUMBER AS VARCHAR) FROM sp
+  WHERE CUSTOMER_NUMBER IS NOT NULL AND CUSTOMER_NUMBER NOT IN (SELECT CUSTOMER_NUMBER FROM sc)
+UNION ALL SELECT 'order_items.ORDER_NUMBER', CAST(ORDER_NUMBER AS VARCHAR) || '|' || coalesce(PRODUCT_CODE, ''),
+  CAST(ORDER_NUMBER AS VARCHAR) FROM si
+  WHERE ORDER_NUMBER IS NOT NULL AND ORDER_NUMBER NOT IN (SELECT ORDER_NUMBER FROM so)
+UNION ALL SELECT 'order_items.PRODUCT_CODE', CAST(ORDER_NUMBER AS VARCHAR) || '|' || coalesce(PRODUCT_CODE, ''),
+  PRODUCT_CODE FROM si
+  WHERE PRODUCT_CODE IS NOT NULL AND PRODUCT_CODE NOT IN (SELECT PRODUCT_CODE FROM spr)
+UNION ALL SELECT 'customers.SALES_REP_EMPLOYEE_NUMBER', CAST(CUSTOMER_NUMBER AS VARCHAR),
+  CAST(SALES_REP_EMPLOYEE_NUMBER AS VARCHAR) FROM sc
+  WHERE SALES_REP_EMPLOYEE_NUMBER IS NOT NULL
+    AND SALES_REP_EMPLOYEE_NUMBER NOT IN (SELECT EMPLOYEE_NUMBER FROM se)
+UNION ALL SELECT 'employees.MANAGER_EMPLOYEE_NUMBER', CAST(EMPLOYEE_NUMBER AS VARCHAR),
+  CAST(MANAGER_EMPLOYEE_NUMBER AS VARCHAR) FROM se
+  WHERE MANAGER_EMPLOYEE_NUMBER IS NOT NULL
+    AND MANAGER_EMPLOYEE_NUMBER NOT IN (SELECT EMPLOYEE_NUMBER FROM se)
+UNION ALL SELECT 'employees.OFFICE_CODE', CAST(EMPLOYEE_NUMBER AS VARCHAR), OFFICE_CODE FROM se
+  WHERE OFFICE_CODE IS NOT NULL AND OFFICE_CODE NOT IN (SELECT OFFICE_CODE FROM sof)
+UNION ALL SELECT 'products.PRODUCT_LINE', PRODUCT_CODE, PRODUCT_LINE FROM spr
+  WHERE PRODUCT_LINE IS NOT NULL AND PRODUCT_LINE NOT IN (SELECT PRODUCT_LINE FROM spl)"""
+
+
+def _bronze(table: str) -> str:
+    cols = ", ".join(_COLS[table])
+    where = (f" WHERE loadTime = (SELECT max(loadTime) FROM {table})" if table in _FULL else "")
+    return f"SELECT {cols}, timezone('UTC', loadTime) AS loadTime FROM {table}{where}"
+
+
+_BRONZE_NAMES = {"src_customers": "CUSTOMERS", "src_employees": "EMPLOYEES",
+                 "src_offices": "OFFICES", "src_orders": "ORDERS",
+                 "src_orderdetails": "ORDER_DETAILS", "src_payments": "PAYMENTS",
+                 "src_products": "PRODUCTS", "src_productlines": "PRODUCT_LINES"}
+
+
+def _duplicate_keys(table: str) -> str:
+    keys = _KEYS[table]
+    cols = ", ".join(_COLS[table] + ["loadTime"])
+    key_text = " || '|' || ".join(f"coalesce(CAST({k} AS VARCHAR), '')" for k in keys)
+    return (f"SELECT '{_BRONZE_NAMES[table]}' AS TABLE_NAME, {key_text} AS BUSINESS_KEY, "
+            f"count(*) AS ROW_COUNT, count(DISTINCT ({cols})) AS DISTINCT_ROWS, "
+            f"count(DISTINCT loadTime) AS DISTINCT_LOADS FROM ({_bronze(table)}) "
+            f"GROUP BY {', '.join(keys)} HAVING count(*) > 1")
+
+
+BRONZE_DUPLICATE_KEYS = " UNION ALL ".join(_duplicate_keys(t) for t in _COLS)
+
+
+def _profile(table: str) -> str:
+    parts = []
+    for c in _COLS[table] + ["loadTime"]:
+        parts.append(f"SELECT '{table}' AS TABLE_NAME, '{c}' AS COLUMN_NAME, count(*) AS ROW_COUNT, "
+                     f"count(*) - count({c}) AS NULL_COUNT, count(DISTINCT {c}) AS DISTINCT_COUNT "
+                     f"FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+COLUMN_PROFILE = " UNION ALL ".join(_profile(t) for t in _COLS)
+
+
+_WALK = f"""walk(start, cur, path, status) AS (
+  SELECT EMPLOYEE_NUMBER, EMPLOYEE_NUMBER, [EMPLOYEE_NUMBER], CAST(NULL AS VARCHAR) FROM se
+  UNION ALL
+  SELECT w.start, CASE WHEN s.step IS NULL THEN e.MANAGER_EMPLOYEE_NUMBER ELSE w.cur END,
+         CASE WHEN s.step IS NULL THEN list_append(w.path, e.MANAGER_EMPLOYEE_NUMBER) ELSE w.path END,
+         s.step
+  FROM walk w JOIN se e ON e.EMPLOYEE_NUMBER = w.cur
+  LEFT JOIN se m ON m.EMPLOYEE_NUMBER = e.MANAGER_EMPLOYEE_NUMBER,
+  LATERAL (SELECT CASE WHEN e.MANAGER_EMPLOYEE_NUMBER IS NULL THEN 'OK'
+                       WHEN m.EMPLOYEE_NUMBER IS NULL THEN 'BROKEN'
+                       WHEN list_contains(w.path, e.MANAGER_EMPLOYEE_NUMBER) THEN 'CYCLE' END AS step) s
+  WHERE w.status IS NULL)"""
+
+EMPLOYEE_HIERARCHY = f"""WITH RECURSIVE se AS ({SILVER_EMPLOYEES}), {_WALK}
+SELECT start AS EMPLOYEE_NUMBER, CASE WHEN status <> 'CYCLE' THEN cur END AS TOP_EMPLOYEE_NUMBER,
+  CASE WHEN status <> 'CYCLE' THEN CAST(len(path) - 1 AS INTEGER) END AS DEPTH, path AS PATH,
+  status AS CHAIN_STATUS
+FROM walk WHERE status IS NOT NULL"""
+
+MANAGER_SALES_ROLLUP = f"""WITH RECURSIVE {_gold_ctes()}, se AS ({SILVER_EMPLOYEES}), {_WALK},
+h AS (SELECT start AS e, path FROM walk WHERE status IS NOT NULL),
+d AS (SELECT dc.SALES_REP_EMPLOYEE_NUMBER AS e, sum(f.LINE_REVENUE) AS r
+      FROM f JOIN dc USING (CUSTOMER_KEY) GROUP BY 1),
+up AS (SELECT e, unnest(list_distinct(path)) AS a FROM h),
+t AS (SELECT up.a, sum(d.r) AS r FROM up JOIN d ON d.e = up.e GROUP BY 1),
+b AS (SELECT a, count(DISTINCT e) AS n FROM up WHERE a <> e GROUP BY 1)
+SELECT se.EMPLOYEE_NUMBER, CAST(coalesce(d.r, 0) AS DECIMAL(18,2)) AS DIRECT_REVENUE,
+  CAST(coalesce(t.r, 0) AS DECIMAL(18,2)) AS TOTAL_REVENUE, CAST(coalesce(b.n, 0) AS BIGINT) AS REPORTS_BELOW
+FROM se LEFT JOIN d ON d.e = se.EMPLOYEE_NUMBER LEFT JOIN t ON t.a = se.EMPLOYEE_NUMBER
+LEFT JOIN b ON b.a = se.EMPLOYEE_NUMBER"""
+
+
 def all_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -511,4 +752,25 @@ def all_sql() -> dict[str, str]:
         "cohort_retention": COHORT_RETENTION,
         "order_status_history": ORDER_STATUS_HISTORY,
         "product_affinity": PRODUCT_AFFINITY,
+        "monthly_sales_by_product_line": MONTHLY_SALES_BY_PRODUCT_LINE,
+        "sales_by_country_region": SALES_BY_COUNTRY_REGION,
+        "sales_cube": SALES_CUBE,
+        "top_products_per_line": TOP_PRODUCTS_PER_LINE,
+        "yoy_growth_by_product_line": YOY_GROWTH_BY_PRODUCT_LINE,
+        "sales_rep_performance": SALES_REP_PERFORMANCE,
+        "office_sales": OFFICE_SALES,
+        "check_line_profit": CHECK_LINE_PROFIT,
+        "check_fact_customer_fk": CHECK_FACT_CUSTOMER_FK,
+        "check_one_current_employee": CHECK_ONE_CURRENT_EMPLOYEE,
+        "check_one_current_product": CHECK_ONE_CURRENT_PRODUCT,
+        "check_product_prices": CHECK_PRODUCT_PRICES,
+        "check_scd2_ranges": CHECK_SCD2_RANGES,
+        "customer_change_log": CUSTOMER_CHANGE_LOG,
+        "product_price_changes": PRODUCT_PRICE_CHANGES,
+        "point_in_time_order_items": POINT_IN_TIME_ORDER_ITEMS,
+        "orphan_references": ORPHAN_REFERENCES,
+        "bronze_duplicate_keys": BRONZE_DUPLICATE_KEYS,
+        "column_profile": COLUMN_PROFILE,
+        "employee_hierarchy": EMPLOYEE_HIERARCHY,
+        "manager_sales_rollup": MANAGER_SALES_ROLLUP,
     }
