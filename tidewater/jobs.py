@@ -184,27 +184,39 @@ def check_scd2_ranges(spark, source_dir):
     return quality.check_scd2_ranges(w.dim_customer_scd2, w.as_of)
 
 
+def _checked_tables(spark, source_dir, specs):
+    """The tables the checks read, each built once and materialized, so
+    that many checks of one table do not rebuild it."""
+    w = _w(spark, source_dir)
+    needed = set()
+    for s in specs:
+        needed.update(t for t in (s.table, s.parent, s.other) if t)
+    w.materialize(needed, new_work_dir(spark, "checked"))
+    return pipelines.warehouse_tables(w)
+
+
 def bronze_declared_checks(spark, source_dir):
     """Declared not-null and unique checks of the bronze tables."""
-    w = _w(spark, source_dir)
-    return quality.declared_report(pipelines.warehouse_tables(w), quality.bronze_checks())
+    specs = quality.bronze_checks()
+    return quality.declared_report(_checked_tables(spark, source_dir, specs), specs)
 
 
 def silver_declared_checks(spark, source_dir):
     """Declared checks of the silver tables."""
-    w = _w(spark, source_dir)
-    return quality.declared_report(pipelines.warehouse_tables(w), quality.silver_checks())
+    specs = quality.silver_checks()
+    return quality.declared_report(_checked_tables(spark, source_dir, specs), specs)
 
 
 def gold_declared_checks(spark, source_dir):
     """Declared checks of the dimensions and facts."""
-    w = _w(spark, source_dir)
-    return quality.declared_report(pipelines.warehouse_tables(w), quality.gold_checks())
+    specs = quality.gold_checks()
+    return quality.declared_report(_checked_tables(spark, source_dir, specs), specs)
 
 
 def quality_report(spark, source_dir):
     """All 89 checks in one job."""
     w = _w(spark, source_dir)
+    w.materialize(set(Warehouse.BUILD_ORDER), new_work_dir(spark, "checked"))
     return quality.quality_report(pipelines.warehouse_tables(w), w.as_of)
 
 
@@ -218,9 +230,12 @@ def bronze_load(spark, source_dir):
 def publish_gate(spark, source_dir):
     """Stage, check and publish the silver and gold tables."""
     w = _w(spark, source_dir)
+    work = new_work_dir(spark, "publish")
+    # Staging builds every table once, in dependency order, from staged inputs.
+    w.materialize(set(Warehouse.BUILD_ORDER), pipelines.staging_dir(work, w.run_ts))
     tables = {**w.silver_tables(), **w.gold_tables()}
-    return pipelines.publish_gate(spark, tables, w.bronze(src.CUSTOMERS),
-                                  new_work_dir(spark, "publish"), w.run_ts)
+    return pipelines.publish_gate(spark, tables, w.bronze(src.CUSTOMERS), work, w.run_ts,
+                                  already_staged=True)
 
 
 def release_dim_customer(spark, source_dir):

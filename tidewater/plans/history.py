@@ -53,7 +53,10 @@ def replay_history(spark: SparkSession, bronze_all_loads: DataFrame,
     ``clean`` turns bronze rows into one cleaned row per key and load.
     """
     loads = load_index(spark, load_times(bronze_all_loads))
-    return replay_batches(clean(bronze_all_loads), spec, LOADED, loads)
+    # One shuffle by business key serves both the per-load cleaning (keyed by
+    # key and load) and the replay window (keyed by key).
+    by_key = bronze_all_loads.repartition(*spec.keys)
+    return replay_batches(clean(by_key), spec, LOADED, loads)
 
 
 def run_snapshots(spark: SparkSession, bronze_all_loads: DataFrame,

@@ -114,18 +114,28 @@ PUBLISH_INPUTS = {
 }
 
 
+def staging_dir(work_dir: str, run_ts: dt.datetime) -> str:
+    return f"{work_dir}/staging/{run_label(run_ts)}"
+
+
 def publish_gate(spark: SparkSession, tables: dict[str, DataFrame],
-                 bronze_customers: DataFrame, work_dir: str, run_ts: dt.datetime) -> DataFrame:
+                 bronze_customers: DataFrame, work_dir: str, run_ts: dt.datetime,
+                 already_staged: bool = False) -> DataFrame:
     """Stage every table, check the staged data, and publish a table only if
     its checks pass and everything it is built from was published.
 
-    Publishing writes a new generation under ``<work_dir>/published/<table>``;
-    a table that fails leaves its previous generation as the current one.
+    Tables are written to ``staging_dir(work_dir, run_ts)`` unless
+    ``already_staged`` says they were read from there.  Publishing writes a
+    new generation under ``<work_dir>/published/<table>``; a table that fails
+    leaves its previous generation as the current one.
     """
     label = run_label(run_ts)
-    staged = {}
-    for name, df in list(tables.items()) + [("bronze_customers", bronze_customers)]:
-        path = f"{work_dir}/staging/{label}/{name}"
+    staged = dict(tables) if already_staged else {}
+    todo = [("bronze_customers", bronze_customers)]
+    if not already_staged:
+        todo = list(tables.items()) + todo
+    for name, df in todo:
+        path = f"{staging_dir(work_dir, run_ts)}/{name}"
         write_full_refresh(df, path)
         staged[name] = spark.read.parquet(path)
     specs = quality.silver_checks() + quality.gold_checks()

@@ -134,6 +134,23 @@ class Warehouse:
         return gold.fact_customer_payments(
             self.silver_payments, self.dim_customer_scd2, self.run_ts)
 
+    # Build order: every table comes after the tables it is built from.
+    BUILD_ORDER = ("silver_customers", "silver_employees", "silver_offices", "silver_orders",
+                   "silver_order_items", "silver_payments", "silver_products",
+                   "silver_product_lines", "dim_customer_scd2", "dim_product_scd2",
+                   "dim_employee_scd2", "dim_date", "fact_order_items", "fact_customer_payments")
+
+    def materialize(self, names, work_dir: str) -> None:
+        """Write the named silver and gold tables once, in build order, and
+        use the stored rows from then on (later tables are built from the
+        stored inputs), so that many queries over one table do not
+        recompute it."""
+        for name in self.BUILD_ORDER:
+            if name in names:
+                path = f"{work_dir}/{name}"
+                getattr(self, name).write.mode("overwrite").parquet(path)
+                self.__dict__[name] = self.spark.read.parquet(path)
+
     def gold_tables(self) -> dict[str, DataFrame]:
         return {
             "dim_customer_scd2": self.dim_customer_scd2,
