@@ -17,15 +17,19 @@ from pyspark.sql import SparkSession
 
 # Settings the pipeline relies on: UTC wall clock, ANSI arithmetic (overflow
 # and bad casts raise instead of silently producing NULL), adaptive execution
-# with skew-join splitting, and no web UI.
+# with skew-join splitting, and no web UI.  Coalesced partitions may be as
+# small as 64 KB: a small dimension that fans out into many fact rows must
+# not be squeezed into a single task before the join.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
