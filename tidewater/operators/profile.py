@@ -6,14 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_SKETCHABLE = (T.IntegerType, T.LongType, T.StringType, T.BinaryType)
-
-
 def sketch_input(df: DataFrame, name: str) -> Column:
-    """A column in a type the HLL sketch accepts; other types go through
-    their text form, which is one-to-one for dates, times and decimals."""
+    """A column in a form the HLL sketch counts faithfully.
+
+    Integers go in as they are.  Everything else goes in as text with a
+    one-character prefix, because the sketch skips empty strings and empty
+    byte arrays, which are real distinct values here; binary values go in
+    as hex.  Both forms are one-to-one, and NULL stays NULL (not counted).
+    """
     col = F.col(f"`{name}`")
-    return col if isinstance(df.schema[name].dataType, _SKETCHABLE) else col.cast("string")
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
+        return col
+    text = F.hex(col) if isinstance(dtype, T.BinaryType) else col.cast("string")
+    return F.concat(F.lit("v"), text)
 
 
 def approx_distinct(df: DataFrame, name: str, lg_config_k: int = 14) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import generations as gen
@@ -31,17 +31,17 @@ def load_bronze(spark: SparkSession, source_dir: str, warehouse_dir: str,
                 tables: list[src.SourceTable] | None = None) -> DataFrame:
     """Replace every bronze table from its source and verify the row counts.
 
-    Source rows are counted while they are written (an observed metric), and
-    the written table is counted again when read back.
+    The rows selected from the source are counted (a count reads only the
+    load-time column), and the written table is counted again when read back.
     """
     counts = []
     for table in sorted(tables or src.SOURCES.values(), key=lambda t: t.name):
-        obs = Observation(f"load_{table.entity}")
         df = bronze_table(src.read_extracts(spark, source_dir, table), table)
         path = f"{warehouse_dir}/bronze/{table.bronze_name}"
-        write_full_refresh(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
+        write_full_refresh(df, path)
+        selected = df.count()
         loaded = spark.read.parquet(path).count()
-        counts.append((table.bronze_name, obs.get["rows"], loaded))
+        counts.append((table.bronze_name, selected, loaded))
     return verify_load(spark, counts)
 
 
