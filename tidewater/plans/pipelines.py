@@ -21,6 +21,7 @@ from tidewater.plans import gold, quality, silver
 from tidewater.plans.history import (CUSTOMER_HISTORY, EMPLOYEE_HISTORY, PRODUCT_HISTORY,
                                      load_times, run_label, run_snapshots)
 from tidewater.plans.warehouse import Warehouse
+from tidewater.session import use_utc
 from tidewater.sources import extracts as src
 from tidewater.sources.bronze import bronze_table, to_bronze, verify_load, write_full_refresh
 
@@ -34,6 +35,7 @@ def load_bronze(spark: SparkSession, source_dir: str, warehouse_dir: str,
     The rows selected from the source are counted (a count reads only the
     load-time column), and the written table is counted again when read back.
     """
+    use_utc(spark)
     counts = []
     for table in sorted(tables or src.SOURCES.values(), key=lambda t: t.name):
         df = bronze_table(src.read_extracts(spark, source_dir, table), table)
@@ -57,6 +59,7 @@ _SNAPSHOTS = {
 def snapshot(spark: SparkSession, source_dir: str, name: str, store: str) -> DataFrame:
     """Run a snapshot once per extract in load order (skipping runs already
     stored) and return the history after the last run."""
+    use_utc(spark)
     table, clean, spec = _SNAPSHOTS[name]
     bronze = to_bronze(src.read_extracts(spark, source_dir, table), table)
     return run_snapshots(spark, bronze, lambda b: clean(b, None), spec, store)
@@ -74,6 +77,7 @@ def merge_orders_extracts(spark: SparkSession, source_dir: str, store: str,
     of the newest generation records the last merged extract; a rerun or a
     resume skips extracts at or before it.
     """
+    use_utc(spark)
     bronze = to_bronze(src.read_extracts(spark, source_dir, src.ORDERS), src.ORDERS)
     for t in load_times(bronze):
         merge_orders_extract(spark, bronze, store, t, as_of)
@@ -190,6 +194,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str,
     """Bronze, silver, snapshots, gold and the quality report in dependency
     order.  A step whose table was completely written before is skipped, so
     a stopped build resumes where it stopped."""
+    use_utc(spark)
     log: list[tuple[int, str, str, str]] = []
 
     def step(layer: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -16,6 +16,7 @@ from tidewater.plans import gold, silver
 from tidewater.plans.history import (CUSTOMER_HISTORY, EMPLOYEE_HISTORY, PRODUCT_HISTORY,
                                      replay_history)
 from tidewater.plans.settings import AS_OF, RUN_TS
+from tidewater.session import use_utc
 from tidewater.sources import extracts as src
 from tidewater.sources.bronze import bronze_table, to_bronze
 
@@ -25,6 +26,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, source_dir: str,
                  run_ts: dt.datetime = RUN_TS, as_of: dt.date = AS_OF):
+        use_utc(spark)
         self.spark = spark
         self.source_dir = source_dir
         self.run_ts = run_ts

@@ -52,6 +52,17 @@ def build_session(app_name: str = "tidewater", master: str | None = None,
     return spark
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Run the session's time arithmetic in UTC.
+
+    Extract times, version keys (rendered as text) and the midnight of an
+    order date are all defined in UTC, so every job sets the session zone
+    before it builds a plan.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for durable state, read from the session.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.session import use_utc
 from tidewater.sources.bronze import to_bronze
 from tidewater.sources.extracts import SourceTable
 
@@ -18,6 +19,7 @@ from tidewater.sources.extracts import SourceTable
 def read_landed(spark: SparkSession, landing_dir: str, table: SourceTable,
                 files_per_batch: int | None = None) -> DataFrame:
     """A stream of a source table's landed extract files."""
+    use_utc(spark)
     reader = spark.readStream.schema(table.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
