@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.common import hash_unit, rank_within, read_table, stored
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
+LEARNED_TOGETHER = 4_000  # words that are encoded at a time
 _ODD_SPACE = re.compile("[\x1c-\x1f]")  # white space to Python, not to the tokenizer
 
 
@@ -40,6 +41,8 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
+        # Spark's tasks are the parallelism; threads in each would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
@@ -81,8 +84,9 @@ class WordTokenizer:
         if len(self._words) > CACHED_WORDS:
             self._words.clear()
         new = set().union(*map(str.split, texts)).difference(self._words)
-        if new:
-            self._learn(list(new))
+        words = list(new)
+        for i in range(0, len(words), LEARNED_TOGETHER):
+            self._learn(words[i:i + LEARNED_TOGETHER])
 
 
 _tokenizers: dict[str, WordTokenizer] = {}  # one per worker process and file
@@ -101,8 +105,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
             _tokenizers[tokenizer_path] = WordTokenizer(tokenizer_path)
         tokenizer, end = _tokenizers[tokenizer_path], np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for i in range(0, len(batch), 500):
-                part, rows = batch[i:i + 500], []
+            for i in range(0, len(batch), 100):
+                part, rows = batch[i:i + 100], []
                 texts = [t or "" for t in part["text"]]
                 tokenizer.prepare(texts)
                 for doc, text in zip(part["doc_id"], texts, strict=True):
