@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.common import hash_unit, rank_within, read_table, stored
 
-CACHED_WORDS = 150_000
+CACHED_WORDS = 600_000
 LEARNED_TOGETHER = 4_000  # words that are encoded at a time
 _ODD_SPACE = re.compile("[\x1c-\x1f]")  # white space to Python, not to the tokenizer
 
