@@ -22,14 +22,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import attach, connected_components, read_table, stored
+from tidewater.llm.common import (attach, attach_checked, connected_components, read_table,
+                                  stored)
 
 POSITIONS = 64
 TREES = 10
 #: Branches of a document at a node, on average.  Of a pair with similarity s, s
 #: times as many stay together; above 1 / s, pairs are rarely parted for good.
 BRANCHING = 1.5
-NODE_LIMIT = 300  # documents that one comparison holds
+NODE_LIMIT = 2000  # documents that one comparison holds
 #: Share of equal minwise tokens from which a pair is looked at: 0.8 less more
 #: than three standard deviations of an estimate from 64 tokens.
 MAYBE = 0.62
@@ -254,9 +255,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     clusters = connected_components(_candidates(classes.select("id", "tokens")))
     sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    members = attach(clusters, sizes, ["component"])
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(members, "id").withColumn(
-        "node", F.xxhash64("component"))
+    members = stored(attach(clusters, sizes, ["component"]), "cluster-members")
+    texts = attach_checked(docs.select(F.col("doc_id").alias("id"), "text"), members,
+                           "id").withColumn("node", F.xxhash64("component"))
     links = stored(_compare(texts, "text", _linked(shingle_words, percent)), "confirmed")
 
     groups = connected_components(links)
