@@ -75,7 +75,7 @@ def codewords(n: int, seed: int = 0) -> np.ndarray:
     languages; beyond that, the best of 200 random codes."""
     if n <= 5:
         splits = [(1, *s) for s in itertools.product((1, -1), repeat=max(n - 1, 0)) if -1 in s]
-        return np.array(splits, np.float32).T.reshape(n, -1)
+        return np.array(splits, np.float32).T.reshape(n, len(splits))
     rng, bits = np.random.default_rng(seed), int(np.ceil(8 * np.log2(n)))
     draws = rng.choice(np.array([-1, 1], np.float32), (200, n, bits))
     apart = [(bits - (d @ d.T - 2 * bits * np.eye(n)).max()) for d in draws]
