@@ -11,27 +11,25 @@ from pyspark.sql import functions as F
 from tidewater.functions import rules
 from tidewater.functions.keys import date_key, surrogate_key
 from tidewater.functions.text import clean_text, clean_upper, full_name, region_of, title_case
-from tidewater.sources.bronze import standardize_columns, standardize_name
+from tidewater.sources.bronze import bronze_columns
+from tidewater.sources.extracts import BRONZE_COLUMNS, SOURCES
 
 
 def one(spark, expr, value, schema="v string"):
     return spark.createDataFrame([(value,)], schema).select(expr.alias("r")).first()["r"]
 
 
-@pytest.mark.parametrize("raw,expected", [
-    ("addressLine1", "ADDRESS_LINE_1"), ("HTMLBody", "HTML_BODY"), ("unit price", "UNIT_PRICE"),
-    ("MSRP", "MSRP"), ("_x_", "X"), ("orderdetails", "ORDER_DETAILS"),
-    ("productLines", "PRODUCT_LINES"), ("salesRepEmployeeNumber", "SALES_REP_EMPLOYEE_NUMBER"),
-    ("check-number.v2", "CHECK_NUMBER_V_2"),
-])
-def test_standardize_name(raw, expected):
-    assert standardize_name(raw) == expected
+def test_every_source_column_has_a_bronze_name():
+    for table in SOURCES.values():
+        names = [BRONZE_COLUMNS[c] for c in table.columns]
+        assert len(set(names)) == len(names)
 
 
-def test_standardize_columns_rejects_collisions(spark):
-    df = spark.createDataFrame([(1, 2)], "unitPrice int, `unit price` int")
+def test_bronze_columns_reject_unknown_and_repeated_names(spark):
+    with pytest.raises(KeyError):
+        bronze_columns(spark.createDataFrame([(1,)], "unitPrice int"))
     with pytest.raises(ValueError):
-        standardize_columns(df)
+        bronze_columns(spark.createDataFrame([(1, 2)], "city int, city int"))
 
 
 @pytest.mark.parametrize("raw,expected", [

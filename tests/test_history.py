@@ -4,12 +4,15 @@ properties every history must keep."""
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tidewater.operators.scd2 import HistorySpec, apply_batch, empty_history, load_index, replay_batches
+from tidewater.operators.scd2 import (HistorySpec, apply_batch, empty_history, load_index,
+                                      replay_batches)
+from tidewater.plans.history import load_times, run_label
 
 SPEC = HistorySpec(keys=("K",), tracked=("A", "B"), carried=("_LOADED_AT",))
 SCHEMA = "K long, A string, B long, _LOADED_AT timestamp"
@@ -97,3 +100,19 @@ def test_replay_equals_incremental_and_keeps_invariants(spark, batches):
             assert len(open_) == 1 and (open_[0].A, open_[0].B) == last[k]
         else:
             assert not open_
+
+
+def test_loads_around_an_autumn_clock_change_stay_apart(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "Europe/Berlin")
+    time.tzset()
+    try:
+        bronze = spark.range(2).select(F.timestamp_micros(
+            F.lit(1_729_989_000_000_000) + F.col("id") * 3_600_000_000).alias("_LOADED_AT"))
+        loads = load_times(bronze)  # both are 02:30 in Berlin
+        assert [run_label(t)[:13] for t in loads] == ["20241027T0030", "20241027T0130"]
+        assert load_index(spark, loads).join(
+            bronze, F.col("__load") == F.col("_LOADED_AT")).count() == 2
+        assert all(bronze.where(F.col("_LOADED_AT") == F.lit(t)).count() == 1 for t in loads)
+    finally:
+        monkeypatch.undo()
+        time.tzset()

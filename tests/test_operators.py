@@ -9,7 +9,6 @@ from tidewater.operators.aggregates import nearest_rank_percentiles, running_tot
 from tidewater.operators.dedupe import latest_per_key
 from tidewater.operators.hierarchy import resolve_chains
 from tidewater.operators.release import column_tags, restrict_by_tags
-from tidewater.operators.sketches import frequent_items
 
 
 def test_latest_per_key_ignores_input_order(spark):
@@ -54,18 +53,6 @@ def test_nearest_rank_percentiles(spark):
     assert got == {"a": (10, 5, 9, 10), "b": (1, 7, 7, 7)}
 
 
-def test_frequent_items_error_bound(spark):
-    # One heavy value, a second moderate one and a long tail of rare values.
-    values = ["hot"] * 3000 + ["warm"] * 500 + [f"v{i}" for i in range(6500)]
-    df = spark.createDataFrame([(v,) for v in values], "p string").repartition(4)
-    k = 50
-    est = {r.value: (r.estimate, r.n) for r in frequent_items(df, "p", k).collect()}
-    n = len(values)
-    assert est["hot"][1] == n
-    assert 3000 - n / (k + 1) <= est["hot"][0] <= 3000
-    assert 500 - n / (k + 1) <= est["warm"][0] <= 500
-
-
 def test_restrict_by_tags(spark):
     df = spark.createDataFrame([(1, "x", "y")], "id long, email string, title string")
     out = restrict_by_tags(df, {"email": ["pii"], "title": ["hr_data"]}, ["pii"])

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from tidewater import jobs
+from tidewater.plans.warehouse import Warehouse
 
 # Jobs whose result is a plain lazy plan over the sources.
 LAZY_JOBS = [
@@ -33,11 +34,12 @@ def plan_of(df) -> str:
 
 @pytest.mark.parametrize("name", LAZY_JOBS)
 def test_plan_shape(spark, sample_dir, name):
-    plan = plan_of(getattr(jobs, name)(spark, sample_dir))
+    # Jobs that store their table return the stored rows; the plan is the warehouse's.
+    plan = plan_of(getattr(Warehouse(spark, sample_dir), name) if hasattr(Warehouse, name)
+                   else getattr(jobs, name)(spark, sample_dir))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    if name != "approx_top_products":
-        assert "MapInPandas" not in plan
+    assert "MapInPandas" not in plan
     for m in re.finditer(r"Window \[.*?\], \[(.*?)\], \[", plan):
         assert m.group(1).strip(), f"window without partition keys in {name}"
 
@@ -45,5 +47,5 @@ def test_plan_shape(spark, sample_dir, name):
 def test_scans_prune_columns_and_push_filters(spark, sample_dir):
     plan = plan_of(jobs.approx_top_products(spark, sample_dir))
     assert "ReadSchema: struct<productCode:string>" in plan
-    plan = plan_of(jobs.silver_customers(spark, sample_dir))
+    plan = plan_of(Warehouse(spark, sample_dir).silver_customers)
     assert "EqualTo(loadTime,ScalarSubquery" in plan

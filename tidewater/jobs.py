@@ -20,46 +20,53 @@ def _w(spark: SparkSession, source_dir: str) -> Warehouse:
     return Warehouse(spark, source_dir)
 
 
+def _written(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Build one table of the warehouse, write it, and return what is stored."""
+    path = new_work_dir(spark, name)
+    getattr(_w(spark, source_dir), name).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # -- silver ----------------------------------------------------------------------
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """One cleaned row per customer of the latest customer extract."""
-    return _w(spark, source_dir).silver_customers
+    return _written(spark, source_dir, "silver_customers")
 
 
 def silver_employees(spark: SparkSession, source_dir: str) -> DataFrame:
     """One cleaned row per employee of the latest employee extract."""
-    return _w(spark, source_dir).silver_employees
+    return _written(spark, source_dir, "silver_employees")
 
 
 def silver_offices(spark: SparkSession, source_dir: str) -> DataFrame:
     """One cleaned row per office of the latest office extract."""
-    return _w(spark, source_dir).silver_offices
+    return _written(spark, source_dir, "silver_offices")
 
 
 def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order at its latest delivered state, cleaned, with flags."""
-    return _w(spark, source_dir).silver_orders
+    return _written(spark, source_dir, "silver_orders")
 
 
 def silver_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per order and product across all deliveries, with revenue."""
-    return _w(spark, source_dir).silver_order_items
+    return _written(spark, source_dir, "silver_order_items")
 
 
 def silver_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per customer and check across all deliveries."""
-    return _w(spark, source_dir).silver_payments
+    return _written(spark, source_dir, "silver_payments")
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """One cleaned row per product of the latest product extract."""
-    return _w(spark, source_dir).silver_products
+    return _written(spark, source_dir, "silver_products")
 
 
 def silver_product_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """One cleaned row per product line of the latest extract."""
-    return _w(spark, source_dir).silver_product_lines
+    return _written(spark, source_dir, "silver_product_lines")
 
 
 # -- history ---------------------------------------------------------------------
@@ -85,28 +92,28 @@ def employees_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- gold --------------------------------------------------------------------------
 
 def dim_customer_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _w(spark, source_dir).dim_customer_scd2
+    return _written(spark, source_dir, "dim_customer_scd2")
 
 
 def dim_product_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _w(spark, source_dir).dim_product_scd2
+    return _written(spark, source_dir, "dim_product_scd2")
 
 
 def dim_employee_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _w(spark, source_dir).dim_employee_scd2
+    return _written(spark, source_dir, "dim_employee_scd2")
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _w(spark, source_dir).dim_date
+    return _written(spark, source_dir, "dim_date")
 
 
 def fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order-line fact (the warehouse's central table)."""
-    return _w(spark, source_dir).fact_order_items
+    return _written(spark, source_dir, "fact_order_items")
 
 
 def fact_customer_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _w(spark, source_dir).fact_customer_payments
+    return _written(spark, source_dir, "fact_customer_payments")
 
 
 # -- checks ------------------------------------------------------------------------

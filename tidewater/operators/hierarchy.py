@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def resolve_chains(nodes: DataFrame, node: str, parent: str,
-                   max_depth: int | None = None) -> DataFrame:
+def resolve_chains(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """One row per node: ``TOP`` (last node reached; NULL for a cycle),
     ``DEPTH`` (its position, 0 for the node itself; NULL for a cycle),
     ``PATH`` (the nodes visited, up to the top or to the last node before a
@@ -27,7 +26,6 @@ def resolve_chains(nodes: DataFrame, node: str, parent: str,
                             F.array(F.col(node)).alias("PATH"),
                             F.col(node).alias("__cur"))
     finished: list[DataFrame] = []
-    depth = 0
     while True:
         step = frontier.join(edges, "__cur")
         p = F.col("__parent")
@@ -44,8 +42,7 @@ def resolve_chains(nodes: DataFrame, node: str, parent: str,
         frontier = (step.where(F.col("CHAIN_STATUS").isNull())
                     .select("__start", F.concat("PATH", F.array(p)).alias("PATH"),
                             p.alias("__cur")))
-        depth += 1
-        if frontier.isEmpty() or (max_depth is not None and depth >= max_depth):
+        if frontier.isEmpty():
             break
     out = finished[0]
     for part in finished[1:]:

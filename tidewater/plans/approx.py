@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.keys import month_start
 from tidewater.operators.profile import approx_distinct
-from tidewater.operators.sketches import heavy_hitters
 
 
 def approx_distinct_customers_by_month(orders: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -35,14 +34,16 @@ def approx_fulfillment_quantiles(orders: DataFrame, accuracy: int = 10000) -> Da
 
 
 def approx_top_products(order_lines: DataFrame, share: float = 0.0075,
-                        counters: int = 2000) -> DataFrame:
+                        tracked: int = 20_000) -> DataFrame:
     """Products in more than about ``share`` of all order lines, with counts
-    estimated in one pass by mergeable frequent-item summaries.
+    estimated in one scan by a mergeable frequent-items sketch.
 
-    With 2000 counters per partition an estimate is at most 0.05% of the
-    rows below the true count, so every product above 1% of the rows is
-    reported and none below 0.5% is.
+    The sketch tracks ``tracked`` codes, which keeps its error far below a
+    tenth of a percent of the rows.  At most 1 / ``share`` codes can qualify.
     """
-    hits = heavy_hitters(order_lines, "productCode", share, counters)
-    return hits.select(F.col("value").alias("PRODUCT_CODE"),
-                       F.col("estimate").cast("bigint").alias("APPROX_LINES"))
+    found = order_lines.agg(
+        F.expr(f"approx_top_k(productCode, {int(1 / share) + 1}, {tracked})").alias("top"),
+        F.count(F.lit(1)).alias("n"))
+    return found.select("n", F.explode("top").alias("hit")).where(
+        F.col("hit.count") >= F.col("n") * share).select(
+        F.col("hit.item").alias("PRODUCT_CODE"), F.col("hit.count").alias("APPROX_LINES"))

@@ -77,7 +77,7 @@ def date_bounds(orders: DataFrame, as_of: dt.date, pad_before: int = 1095,
 
 
 def dim_date(orders: DataFrame, as_of: dt.date, run_ts: dt.datetime,
-             pad_days: int = 365, max_days: int | None = None) -> DataFrame:
+             pad_days: int = 365) -> DataFrame:
     """The calendar: every day from the first order to a year past the last
     activity, with keys, English names, ISO weeks and weekend flags.
 
@@ -85,10 +85,7 @@ def dim_date(orders: DataFrame, as_of: dt.date, run_ts: dt.datetime,
     span of business dates rather than on the number of orders.
     """
     bounds = date_bounds(orders, as_of)
-    end = F.date_add("hi", pad_days)
-    if max_days is not None:
-        end = F.least(end, F.date_add("lo", max_days - 1))
-    days = bounds.select(F.explode(F.sequence("lo", end)).alias("DATE_DAY"))
+    days = bounds.select(F.explode(F.sequence("lo", F.date_add("hi", pad_days))).alias("DATE_DAY"))
     d = F.col("DATE_DAY")
     return days.select(
         date_key(d).alias("DATE_KEY"), d,

@@ -37,8 +37,14 @@ LOADED = "_LOADED_AT"
 
 
 def load_times(bronze: DataFrame) -> list[dt.datetime]:
-    """Distinct extract times, oldest first (one value per delivered extract)."""
-    return [r[0] for r in bronze.select(LOADED).distinct().orderBy(LOADED).collect()]
+    """Distinct extract times in UTC, oldest first (one value per extract).
+
+    They leave Spark as microseconds: as local times, the two hours around an
+    autumn clock change would be the same.
+    """
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    times = bronze.select(F.unix_micros(LOADED).alias("t")).where("t is not null").distinct()
+    return [epoch + dt.timedelta(microseconds=r["t"]) for r in times.orderBy("t").collect()]
 
 
 def run_label(t: dt.datetime) -> str:

@@ -7,53 +7,22 @@ source name is recorded in ``_SOURCE_TABLE``.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.sources.extracts import LOAD_TIME, SourceTable, bronze_rows
+from tidewater.sources.extracts import BRONZE_COLUMNS, SourceTable, bronze_rows
 
-# Source names whose standardized form is not derivable from their spelling.
-NAME_OVERRIDES = {"orderdetails": "ORDER_DETAILS", "productlines": "PRODUCT_LINES"}
 
-_SEPARATORS = re.compile(r"[\s\-.]+")
-_LOWER_OR_DIGIT_THEN_UPPER = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
-_LETTER_THEN_DIGIT = re.compile(r"(?<=[A-Za-z])(?=[0-9])")
-_ACRONYM_THEN_WORD = re.compile(r"(?<=[A-Z])(?=[A-Z][a-z])")
-_REPEATED_UNDERSCORE = re.compile(r"_+")
+def bronze_columns(df: DataFrame) -> DataFrame:
+    """Give every source column its declared bronze name, keeping order.
 
-
-def standardize_name(name: str, overrides: Mapping[str, str] = NAME_OVERRIDES) -> str:
-    """Upper snake case: ``addressLine1`` -> ``ADDRESS_LINE_1``,
-    ``HTMLBody`` -> ``HTML_BODY``, ``unit price`` -> ``UNIT_PRICE``."""
-    for raw, fixed in overrides.items():
-        if raw.lower() == name.lower():
-            return fixed
-    out = _SEPARATORS.sub("_", name)
-    out = _LOWER_OR_DIGIT_THEN_UPPER.sub("_", out)
-    out = _LETTER_THEN_DIGIT.sub("_", out)
-    out = _ACRONYM_THEN_WORD.sub("_", out)
-    out = _REPEATED_UNDERSCORE.sub("_", out)
-    return out.upper().strip("_")
-
-
-def standardize_columns(df: DataFrame, renames: Mapping[str, str] | None = None,
-                        overrides: Mapping[str, str] = NAME_OVERRIDES) -> DataFrame:
-    """Rename every column to upper snake case, keeping order.
-
-    ``renames`` fixes individual columns (for example the extract time).  Two
-    columns that standardize to the same name raise instead of colliding.
+    A column without one, or two columns with the same one, raise.
     """
-    renames = dict(renames or {})
-    names = [renames.get(c, standardize_name(c, overrides)) for c in df.columns]
-    seen: dict[str, str] = {}
-    for original, new in zip(df.columns, names):
-        if new in seen:
-            raise ValueError(
-                f"columns {seen[new]!r} and {original!r} both standardize to {new!r}")
-        seen[new] = original
+    names = [BRONZE_COLUMNS[c] for c in df.columns]
+    if len(set(names)) < len(names):
+        raise ValueError(f"two of the columns {df.columns} have the same bronze name")
     return df.toDF(*names)
 
 
@@ -68,8 +37,7 @@ def add_audit_columns(df: DataFrame, source_table: str, loaded_at=None) -> DataF
 def to_bronze(extracts: DataFrame, table: SourceTable) -> DataFrame:
     """Bronze shape of source rows: standardized names, the extract time as
     ``_LOADED_AT`` and the source name (without its prefix) as ``_SOURCE_TABLE``."""
-    renamed = standardize_columns(extracts, {LOAD_TIME: "_LOADED_AT"})
-    return add_audit_columns(renamed, table.entity)
+    return add_audit_columns(bronze_columns(extracts), table.entity)
 
 
 def bronze_table(extracts: DataFrame, table: SourceTable) -> DataFrame:

@@ -44,6 +44,28 @@ class SourceTable:
 
 LOAD_TIME = "loadTime"
 
+#: Name in bronze tables of every source column.
+BRONZE_COLUMNS = {
+    "customerNumber": "CUSTOMER_NUMBER", "customerName": "CUSTOMER_NAME",
+    "contactLastName": "CONTACT_LAST_NAME", "contactFirstName": "CONTACT_FIRST_NAME",
+    "phone": "PHONE", "addressLine1": "ADDRESS_LINE_1", "addressLine2": "ADDRESS_LINE_2",
+    "city": "CITY", "state": "STATE", "postalCode": "POSTAL_CODE", "country": "COUNTRY",
+    "salesRepEmployeeNumber": "SALES_REP_EMPLOYEE_NUMBER", "creditLimit": "CREDIT_LIMIT",
+    "loadTime": "_LOADED_AT", "employeeNumber": "EMPLOYEE_NUMBER", "lastName": "LAST_NAME",
+    "firstName": "FIRST_NAME", "extension": "EXTENSION", "email": "EMAIL",
+    "officeCode": "OFFICE_CODE", "reportsTo": "REPORTS_TO", "jobTitle": "JOB_TITLE",
+    "territory": "TERRITORY", "orderNumber": "ORDER_NUMBER", "orderDate": "ORDER_DATE",
+    "requiredDate": "REQUIRED_DATE", "shippedDate": "SHIPPED_DATE", "status": "STATUS",
+    "comments": "COMMENTS", "productCode": "PRODUCT_CODE", "quantityOrdered": "QUANTITY_ORDERED",
+    "priceEach": "PRICE_EACH", "orderLineNumber": "ORDER_LINE_NUMBER",
+    "checkNumber": "CHECK_NUMBER", "paymentDate": "PAYMENT_DATE", "amount": "AMOUNT",
+    "productName": "PRODUCT_NAME", "productLine": "PRODUCT_LINE", "productScale": "PRODUCT_SCALE",
+    "productVendor": "PRODUCT_VENDOR", "productDescription": "PRODUCT_DESCRIPTION",
+    "quantityInStock": "QUANTITY_IN_STOCK", "buyPrice": "BUY_PRICE", "MSRP": "MSRP",
+    "textDescription": "TEXT_DESCRIPTION", "htmlDescription": "HTML_DESCRIPTION",
+    "image": "IMAGE",
+}
+
 CUSTOMERS = SourceTable(
     "src_customers", "customers", "CUSTOMERS", ("customerNumber",), True,
     _schema(("customerNumber", _L), ("customerName", _S), ("contactLastName", _S),
