@@ -1 +1 @@
-"""Sources and sinks: extract readers, bronze loading, JDBC and file writes."""
+"""Readers for file extracts, and bronze tables."""
