@@ -386,6 +386,13 @@ def running_customer_revenue(spark, source_dir):
     return reports.running_customer_revenue(w.silver_orders, w.silver_order_items)
 
 
+def open_receivables(spark, source_dir):
+    """Unpaid orders, each customer's oldest settled first."""
+    w = _w(spark, source_dir)
+    return reports.open_receivables(w.silver_orders, w.silver_order_items, w.silver_payments,
+                                    w.as_of)
+
+
 def fulfillment_time_percentiles(spark, source_dir):
     return reports.fulfillment_time_percentiles(_w(spark, source_dir).silver_orders)
 

@@ -404,6 +404,25 @@ SELECT *, CAST(sum(ORDER_REVENUE) OVER (PARTITION BY CUSTOMER_NUMBER ORDER BY OR
   ORDER_NUMBER ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2))
   AS CUMULATIVE_REVENUE FROM o"""
 
+OPEN_RECEIVABLES = f"""WITH {_silver_ctes()},
+o AS (SELECT CUSTOMER_NUMBER, ORDER_NUMBER, ORDER_DATE,
+             CAST(sum(LINE_REVENUE) AS DECIMAL(18,2)) AS ORDER_REVENUE
+      FROM oo JOIN si USING (ORDER_NUMBER) GROUP BY ALL),
+credit AS (SELECT c.CUSTOMER_NUMBER, greatest(0,
+             coalesce((SELECT sum(AMOUNT) FROM sp WHERE sp.CUSTOMER_NUMBER = c.CUSTOMER_NUMBER), 0)
+             - coalesce((SELECT sum(ORDER_REVENUE) FROM o WHERE ORDER_REVENUE < 0
+                         AND o.CUSTOMER_NUMBER = c.CUSTOMER_NUMBER), 0)) AS paid
+           FROM (SELECT DISTINCT CUSTOMER_NUMBER FROM o) c),
+older AS (SELECT *, coalesce(sum(ORDER_REVENUE) OVER (PARTITION BY CUSTOMER_NUMBER
+            ORDER BY ORDER_DATE, ORDER_NUMBER ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+            AS before FROM o WHERE ORDER_REVENUE > 0),
+settled AS (SELECT older.*, least(ORDER_REVENUE, greatest(0, paid - before)) AS part
+            FROM older JOIN credit USING (CUSTOMER_NUMBER))
+SELECT CUSTOMER_NUMBER, ORDER_NUMBER, ORDER_DATE, ORDER_REVENUE,
+  CAST(ORDER_REVENUE - part AS DECIMAL(18,2)) AS OPEN_AMOUNT,
+  CAST({_AS_OF} - ORDER_DATE AS INTEGER) AS AGE_DAYS
+FROM settled WHERE part < ORDER_REVENUE"""
+
 FULFILLMENT_TIME_PERCENTILES = f"""WITH {_silver_ctes()},
 s AS (SELECT CAST(year(ORDER_DATE) AS INTEGER) AS ORDER_YEAR, DAYS_TO_SHIP,
              row_number() OVER (PARTITION BY year(ORDER_DATE) ORDER BY DAYS_TO_SHIP) AS rk,
@@ -746,6 +765,7 @@ def all_sql() -> dict[str, str]:
         "credit_exposure": CREDIT_EXPOSURE,
         "customer_rfm": CUSTOMER_RFM,
         "running_customer_revenue": RUNNING_CUSTOMER_REVENUE,
+        "open_receivables": OPEN_RECEIVABLES,
         "fulfillment_time_percentiles": FULFILLMENT_TIME_PERCENTILES,
         "inventory_cover": INVENTORY_COVER,
         "monthly_cash_vs_revenue": MONTHLY_CASH_VS_REVENUE,

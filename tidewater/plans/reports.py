@@ -249,6 +249,32 @@ def running_customer_revenue(orders: DataFrame, items: DataFrame,
                       F.col("CUMULATIVE_REVENUE").cast(MONEY).alias("CUMULATIVE_REVENUE"))
 
 
+def open_receivables(orders: DataFrame, items: DataFrame, payments: DataFrame, as_of: dt.date,
+                     bucket_orders: int = 4096) -> DataFrame:
+    """Orders not fully paid, with the open amount and its age in days.
+
+    Payments name no order, so all that a customer paid (less refunds) and the
+    value of orders below zero settle the customer's orders from the oldest on.
+    Running sums are split as in ``running_customer_revenue``.
+    """
+    o = _open_orders(orders).select("CUSTOMER_NUMBER", "ORDER_NUMBER", "ORDER_DATE").join(
+        order_revenue(items), "ORDER_NUMBER")
+    credit = (payments.select("CUSTOMER_NUMBER", F.col("AMOUNT").cast(MONEY).alias("C"))
+              .unionByName(o.where("ORDER_REVENUE < 0").select(
+                  "CUSTOMER_NUMBER", (-F.col("ORDER_REVENUE")).cast(MONEY).alias("C")))
+              .groupBy("CUSTOMER_NUMBER").agg(_sum_money("C", "CREDIT")))
+    due = running_total(
+        o.where("ORDER_REVENUE > 0"), ["CUSTOMER_NUMBER"], ["ORDER_DATE", "ORDER_NUMBER"],
+        "ORDER_REVENUE", "DUE",
+        [F.col("ORDER_DATE"), F.floor(F.col("ORDER_NUMBER") / bucket_orders)])
+    zero = F.lit(0).cast(MONEY)
+    unpaid = F.col("DUE") - F.greatest(F.coalesce("CREDIT", zero), zero)
+    return due.join(credit, "CUSTOMER_NUMBER", "left").where(unpaid > 0).select(
+        "CUSTOMER_NUMBER", "ORDER_NUMBER", "ORDER_DATE", "ORDER_REVENUE",
+        F.least(unpaid, F.col("ORDER_REVENUE")).cast(MONEY).alias("OPEN_AMOUNT"),
+        F.datediff(F.lit(as_of).cast("date"), "ORDER_DATE").alias("AGE_DAYS"))
+
+
 def fulfillment_time_percentiles(orders: DataFrame) -> DataFrame:
     """Exact nearest-rank P50, P90, P99 and maximum of days to ship per year."""
     shipped = _open_orders(orders).where(F.col("DAYS_TO_SHIP").isNotNull()).withColumn(
