@@ -459,4 +459,4 @@ def demand_forecast(spark, source_dir):
     """Next month's quantity per product line, with a back-test error."""
     from tidewater.plans import models
     w = _w(spark, source_dir)
-    return models.demand_forecast(w.silver_orders, w.silver_order_items, w.silver_products)
+    return models.demand_forecast(w.silver_orders, w.silver_order_items, w.dim_product_scd2)
