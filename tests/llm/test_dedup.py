@@ -70,3 +70,21 @@ def test_repeated_lines_stay_once(docs):
     assert got[1] == "short"
     assert got[2] is None and got[3] == ""
     assert {r["doc_id"]: r["n_removed"] for r in rows}[1] == 2
+
+
+def removed(rows) -> set[int]:
+    return {r["doc_id"] for r in rows.collect() if r["n_removed"]}
+
+
+def test_most_changed_lines_are_found(docs):
+    rng, texts = random.Random(5), []
+    for n in (10, 20, 40, 100):
+        for _ in range(50):
+            line = made_up_text(rng, n)
+            changed = list(line)
+            for at in rng.sample(range(n), n // 5):
+                changed[at] = made_up_text(rng, 1)[0]
+            texts += [" ".join(line), " ".join(changed)]
+    found = removed(remove_repeated_lines(docs(*texts)))
+    assert found <= set(range(1, 400, 2))
+    assert len(found) >= 0.9 * 200
