@@ -88,3 +88,12 @@ def test_most_changed_lines_are_found(docs):
     found = removed(remove_repeated_lines(docs(*texts)))
     assert found <= set(range(1, 400, 2))
     assert len(found) >= 0.9 * 200
+
+
+def test_edits_of_lines_count_letters(docs):
+    line = "seventeen travellers carried wooden lanterns through abandoned mountain villages yesterday"
+    typos = line.replace("seventeen", "sevemteen").replace("wooden", "woodem").replace(
+        "villages", "villagos")
+    five = "aaaaa bbbbb ccccc ddddd eeeee"
+    assert removed(remove_repeated_lines(docs(
+        line, typos, five, five.replace("bbbbb", "bbbxx")))) == {1, 3}
