@@ -97,3 +97,18 @@ def test_edits_of_lines_count_letters(docs):
     five = "aaaaa bbbbb ccccc ddddd eeeee"
     assert removed(remove_repeated_lines(docs(
         line, typos, five, five.replace("bbbbb", "bbbxx")))) == {1, 3}
+
+
+def test_lines_are_linked_through_any_line_of_a_bucket(docs):
+    """Swapped words keep a line in its buckets.  Of three lines, the first and the
+    last are linked only through the second, whichever the others are compared with first."""
+    rng, texts = random.Random(8), []
+    for _ in range(30):
+        words = made_up_text(rng, 20)
+        for at in (0, 4, 8, 12):
+            if at in (0, 8):
+                texts.append(" ".join(words))
+            words[at], words[at + 2] = words[at + 2], words[at]
+        texts.append(" ".join(words))
+    found = removed(remove_repeated_lines(docs(*texts)))
+    assert found == {i for i in range(90) if i % 3}
