@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.decontamination import find_leaks, remove_leaks
 from tidewater.llm.language_id import codewords, detect_language, train_language_model
-from tidewater.llm.language_model import katz_table, score_texts
+from tidewater.llm.language_model import score_texts
 from tidewater.llm.language_model import train_language_model as train_katz
 from tidewater.llm.packing import best_fit_places, default_tokenizer, pack_documents
 from tidewater.llm.sharding import interleaved_shards
@@ -80,11 +80,28 @@ def test_toxic_word_is_learned_from_made_up_labels(docs):
     assert score_toxicity(docs("a"), untrained).count() == 1
 
 
-def test_katz_rows_sum_to_one():
-    counts = np.random.default_rng(0).poisson(0.8, (20, 20))
-    counts[3] = 0
-    table = katz_table(counts, np.full(20, 0.05))
-    assert np.allclose(table.sum(axis=1), 1) and (table > 0).all()
+def test_katz_probabilities_sum_to_one_after_every_word(docs):
+    rng = np.random.default_rng(0)
+    words = [f"w{i}" for i in range(12)]
+    model = train_katz(docs(*(" ".join(rng.choice(words, 9)) for _ in range(12))))
+    single = {r["second"]: r["single"] for r in model.words.collect()}
+    rest = 1 - sum(single.values())  # of all unseen words
+    contexts = {r["first"]: r for r in model.contexts.collect()}
+    kept = {(r["first"], r["second"]): r["kept"] for r in model.pairs.collect()}
+    assert len(contexts) == 13 and rest > 0
+    for first, c in contexts.items():
+        table = [kept[first, w] / c["total"] if (first, w) in kept else c["back"] * p
+                 for w, p in single.items()]
+        assert min(table) > 0 and np.isclose(sum(table) + c["back"] * rest, 1)
+
+
+def test_pairs_of_rare_words_count(docs):
+    """Of 1,500 equally frequent words, each is followed by the same one each time."""
+    texts = [f"a{i} b{i}" for i in range(1500)] * 2
+    model = train_katz(docs(*texts))
+    rows = {r["doc_id"]: r["score"] for r in score_texts(
+        docs("a7 b7", "a7 b8", "a1400 b1400", "a1400 b1399"), model).collect()}
+    assert rows[0] > rows[1] + 1 and rows[2] > rows[3] + 1
 
 
 def test_language_model_counts_and_prefers_seen_texts(docs):
