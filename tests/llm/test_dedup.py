@@ -112,3 +112,8 @@ def test_lines_are_linked_through_any_line_of_a_bucket(docs):
         texts.append(" ".join(words))
     found = removed(remove_repeated_lines(docs(*texts)))
     assert found == {i for i in range(90) if i % 3}
+
+
+def test_long_lines_without_spaces_stay_once(docs):
+    line = "今天早上我们沿着河边走了很久然后在老桥旁边的小店里喝了一杯热茶"
+    assert removed(remove_repeated_lines(docs(line, "短い行", f"{line}。", "短い行"))) == {2}
