@@ -91,6 +91,7 @@ def test_most_changed_lines_are_found(docs):
 
 
 def test_edits_of_lines_count_letters(docs):
+    # The lines and their typos are made up for this test.
     line = "seventeen travellers carried wooden lanterns through abandoned mountain villages yesterday"
     typos = line.replace("seventeen", "sevemteen").replace("wooden", "woodem").replace(
         "villages", "villagos")
@@ -115,5 +116,6 @@ def test_lines_are_linked_through_any_line_of_a_bucket(docs):
 
 
 def test_long_lines_without_spaces_stay_once(docs):
+    # Made up for this test.
     line = "今天早上我们沿着河边走了很久然后在老桥旁边的小店里喝了一杯热茶"
     assert removed(remove_repeated_lines(docs(line, "短い行", f"{line}。", "短い行"))) == {2}
