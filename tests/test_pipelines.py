@@ -8,6 +8,7 @@ from tidewater import jobs
 from tidewater.operators import generations as gen
 from tidewater.operators.release import column_tags
 from tidewater.plans import pipelines
+from tidewater.plans.refresh import table_store
 from tidewater.plans.warehouse import Warehouse
 from tidewater.session import new_work_dir
 from tidewater.sources import extracts as src
@@ -83,14 +84,17 @@ def test_release_attaches_tags(spark, sample_dir):
     assert column_tags(emp)["JOB_TITLE"] == ["hr_data"] and "EMAIL" not in emp.columns
 
 
-def test_warehouse_build_resumes(spark, sample_dir):
+def test_warehouse_build_resumes_and_later_runs_build_anew(spark, sample_dir):
     w = Warehouse(spark, sample_dir)
     work = new_work_dir(spark, "test-build")
     first = pipelines.build_warehouse(spark, sample_dir, work, w.run_ts, w.as_of)
     assert {r.STATUS for r in first.collect()} == {"built"}
     second = pipelines.build_warehouse(spark, sample_dir, work, w.run_ts, w.as_of)
-    statuses = {r.TABLE_NAME: r.STATUS for r in second.collect()}
-    assert statuses["fact_order_items"] == "skipped" and statuses["CUSTOMERS"] == "skipped"
-    fact = spark.read.parquet(f"{work}/gold/fact_order_items")
+    assert {r.STATUS for r in second.collect()} == {"skipped"}
+    fact = gen.read_current(spark, table_store(work, "gold", "fact_order_items"))
     assert fact.count() == w.fact_order_items.count()
     assert fact.where(F.col("ORDER_ITEM_KEY").isNull()).count() == 0
+    later = pipelines.build_warehouse(spark, sample_dir, work, w.run_ts.replace(month=8), w.as_of)
+    status = {r.TABLE_NAME: r.STATUS for r in later.collect()}
+    assert status["fact_order_items"] == status["CUSTOMERS"] == "built"
+    assert status["customers_snapshot"] == "skipped"  # no extract it hasn't had

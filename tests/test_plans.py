@@ -49,3 +49,31 @@ def test_scans_prune_columns_and_push_filters(spark, sample_dir):
     assert "ReadSchema: struct<productCode:string>" in plan
     plan = plan_of(Warehouse(spark, sample_dir).silver_customers)
     assert "EqualTo(loadTime,ScalarSubquery" in plan
+
+
+def test_hot_customers_and_products_are_split(spark, sample_dir):
+    """Without broadcasts, both lookups of the order-line fact split the keys
+    that hold far more rows than others."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        fact = Warehouse(spark, sample_dir).fact_order_items
+        fact.collect()
+        plan = plan_of(fact)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    split = [line for line in plan.split("== Initial Plan ==")[0].splitlines()
+             if "SortMergeJoin(skew=true)" in line]
+    for key in ("CUSTOMER_NUMBER", "PRODUCT_CODE"):
+        assert any(key in line for line in split), f"the join on {key} is not split"

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import approx, changes, integrity, org, pipelines, quality, reports
+from tidewater.plans import (approx, archive, changes, integrity, org, pipelines, quality, refresh,
+                             reports, restatements, silver)
 from tidewater.plans.warehouse import Warehouse
 from tidewater.session import new_work_dir
 from tidewater.sources import extracts as src
@@ -266,6 +267,14 @@ def warehouse_build(spark, source_dir):
                                      w.run_ts, w.as_of)
 
 
+def monthly_refresh(spark, source_dir):
+    """The warehouse refreshed at each monthly extract: rows and failed checks
+    of every table, refresh by refresh."""
+    w = _w(spark, source_dir)
+    return refresh.monthly_refresh(spark, source_dir, new_work_dir(spark, "refresh"),
+                                   w.run_ts, w.as_of)
+
+
 def orders_incremental_upsert(spark, source_dir):
     """The cleaned orders table maintained by merging extracts one by one."""
     w = _w(spark, source_dir)
@@ -274,6 +283,28 @@ def orders_incremental_upsert(spark, source_dir):
     return merged
 
 
+# -- archived extracts -----------------------------------------------------------------
+
+def extract_changes(spark, source_dir):
+    """Keys added, removed and changed between neighbouring full extracts."""
+    return archive.all_extract_changes(spark, source_dir)
+
+
+def snapshot_history_replay(spark, source_dir):
+    """History rebuilt from all extracts at once, held against history kept
+    extract by extract."""
+    w = _w(spark, source_dir)
+    rebuilt = {"customers_snapshot": w.customer_history, "products_snapshot": w.product_history,
+               "employees_snapshot": w.employee_history}
+    return archive.check_history(spark, source_dir, rebuilt, new_work_dir(spark, "history_check"))
+
+
+def departed_customer_erasure(spark, source_dir):
+    """Customer history without the personal data of customers who left."""
+    return archive.erase_departed_customers(spark, source_dir, new_work_dir(spark, "erasure"),
+                                            _w(spark, source_dir).run_ts)
+
+
 # -- history explained ---------------------------------------------------------------
 
 def customer_change_log(spark, source_dir):
@@ -294,6 +325,18 @@ def point_in_time_order_items(spark, source_dir):
                                              w.dim_customer_scd2, w.dim_product_scd2)
 
 
+def result_restatements(spark, source_dir):
+    """Reported revenue and profit per month, refresh by refresh."""
+    w = _w(spark, source_dir)
+    tables = (src.CUSTOMERS, src.PRODUCTS, src.ORDERS, src.ORDER_DETAILS)
+    return restatements.result_restatements(
+        spark,
+        silver.silver_order_items(w.bronze_all_loads(src.ORDER_DETAILS), None, by_load=True),
+        silver.silver_orders(w.bronze_all_loads(src.ORDERS), w.as_of, None, by_load=True),
+        w.customer_history, w.product_history,
+        refresh.refresh_dates({t.name: w.extracts(t) for t in tables}))
+
+
 # -- integrity and profiles ------------------------------------------------------------
 
 def orphan_references(spark, source_dir):

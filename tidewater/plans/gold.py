@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import rules
 from tidewater.functions.keys import date_key, surrogate_key
 from tidewater.functions.text import full_name
+from tidewater.operators.joins import lookup
 from tidewater.operators.scd2 import UPDATED_AT, dimension_key, validity
 from tidewater.plans.history import CUSTOMER_HISTORY, EMPLOYEE_HISTORY, PRODUCT_HISTORY
 from tidewater.plans.settings import OPEN_END
@@ -113,18 +114,20 @@ def fact_order_items(items: DataFrame, orders: DataFrame, dim_customer: DataFram
     customer and product versions, with revenue, cost, profit and margin.
 
     Orders meet their customer first (orders are a ninth of the lines), so
-    the large line table is shuffled once by order and once by product.
+    the large line table is shuffled once by order and once by product.  One
+    customer or product may hold a large share of the rows; ``lookup`` lets
+    Spark split it.
     """
     customers = current_rows(dim_customer).select("CUSTOMER_NUMBER", "CUSTOMER_KEY")
     products = current_rows(dim_product).select("PRODUCT_CODE", "PRODUCT_KEY", "BUY_PRICE")
     headers = (orders.where(~F.col("IS_CANCELLED"))
                .select("ORDER_NUMBER", "CUSTOMER_NUMBER", "ORDER_DATE", "REQUIRED_DATE",
-                       "SHIPPED_DATE", "STATUS", "IS_LATE", "IS_OPEN_ORDER")
-               .join(customers, "CUSTOMER_NUMBER"))
+                       "SHIPPED_DATE", "STATUS", "IS_LATE", "IS_OPEN_ORDER"))
+    headers = lookup(headers, customers, "CUSTOMER_NUMBER")
     lines = (items.select("ORDER_NUMBER", "PRODUCT_CODE", "ORDER_LINE_NUMBER",
                           "QUANTITY_ORDERED", "PRICE_EACH", "LINE_REVENUE")
-             .join(headers, "ORDER_NUMBER")
-             .join(products, "PRODUCT_CODE"))
+             .join(headers, "ORDER_NUMBER"))
+    lines = lookup(lines, products, "PRODUCT_CODE")
     qty = F.col("QUANTITY_ORDERED").cast("decimal(10,0)")
     revenue = F.col("LINE_REVENUE")
     profit = _money(qty * (F.col("PRICE_EACH") - F.col("BUY_PRICE")))
@@ -150,7 +153,7 @@ def fact_customer_payments(payments: DataFrame, dim_customer: DataFrame,
     """Payment fact: payments of customers with a current version; refunds
     and zero amounts stay."""
     customers = current_rows(dim_customer).select("CUSTOMER_NUMBER", "CUSTOMER_KEY")
-    return payments.join(customers, "CUSTOMER_NUMBER").select(
+    return lookup(payments, customers, "CUSTOMER_NUMBER").select(
         surrogate_key(["CUSTOMER_NUMBER", "CHECK_NUMBER"]).alias("PAYMENT_KEY"),
         "CHECK_NUMBER", "CUSTOMER_KEY",
         date_key("PAYMENT_DATE").alias("PAYMENT_DATE_KEY"),

@@ -729,6 +729,79 @@ FROM se LEFT JOIN d ON d.e = se.EMPLOYEE_NUMBER LEFT JOIN t ON t.a = se.EMPLOYEE
 LEFT JOIN b ON b.a = se.EMPLOYEE_NUMBER"""
 
 
+# -- extracts compared and history audited --------------------------------------------
+
+def _extract_changes(table: str) -> str:
+    """Each extract joined with the one before it, key by key."""
+    key = _KEYS[table][0]
+    values = ", ".join(c for c in _COLS[table] if c != key)
+    return f"""SELECT '{table.removeprefix('src_')}' AS TABLE_NAME, l.load AS LOADED_AT,
+  count(n.k) AS KEYS, count(*) FILTER (WHERE n.k IS NOT NULL AND p.k IS NULL) AS ADDED,
+  count(*) FILTER (WHERE n.k IS NULL AND p.k IS NOT NULL) AS REMOVED,
+  count(*) FILTER (WHERE n.k IS NOT NULL AND p.k IS NOT NULL
+                   AND n.v IS DISTINCT FROM p.v) AS CHANGED
+FROM (SELECT load, lag(load) OVER (ORDER BY load) AS before FROM
+      (SELECT DISTINCT timezone('UTC', loadTime) AS load FROM {table})) l
+JOIN (SELECT DISTINCT {key} AS k FROM {table}) a ON true
+LEFT JOIN (SELECT {key} AS k, loadTime, row({values}) AS v
+           FROM ({_winners(table, True, False)})) n ON n.k = a.k AND n.loadTime = l.load
+LEFT JOIN (SELECT {key} AS k, loadTime, row({values}) AS v
+           FROM ({_winners(table, True, False)})) p ON p.k = a.k AND p.loadTime = l.before
+GROUP BY ALL"""
+
+
+EXTRACT_CHANGES = " UNION ALL ".join(_extract_changes(t) for t in sorted(_FULL))
+
+SNAPSHOT_HISTORY_REPLAY = " UNION ALL ".join(
+    f"SELECT '{name}' AS SNAPSHOT, CAST({key} AS VARCHAR) AS BUSINESS_KEY, SCD_ID, SCD_VALID_FROM, "
+    f"SCD_VALID_TO, true AS MATCHES FROM ({sql})"
+    for name, key, sql in [("customers", "CUSTOMER_NUMBER", CUSTOMERS_SNAPSHOT),
+                           ("products", "PRODUCT_CODE", PRODUCTS_SNAPSHOT),
+                           ("employees", "EMPLOYEE_NUMBER", EMPLOYEES_SNAPSHOT)])
+
+DEPARTED_CUSTOMER_ERASURE = f"""SELECT * REPLACE ({", ".join(
+    f"CASE WHEN CUSTOMER_NUMBER IN (SELECT customerNumber FROM src_customers WHERE loadTime = "
+    f"(SELECT max(loadTime) FROM src_customers)) THEN {c} END AS {c}"
+    for c in ["CONTACT_LAST_NAME", "CONTACT_FIRST_NAME", "PHONE", "ADDRESS_LINE_1",
+              "ADDRESS_LINE_2", "CITY", "STATE", "POSTAL_CODE"])}) FROM ({CUSTOMERS_SNAPSHOT})"""
+
+
+def _seen_by(table: str, full: bool) -> str:
+    """Each refresh's newest row per key, from the rows it sees."""
+    cols, keys = _COLS[table], _KEYS[table]
+    order = ", ".join(["loadTime DESC"] + [f"{c} DESC NULLS LAST" for c in cols if c not in keys])
+    latest = (f" AND s.loadTime = (SELECT max(loadTime) FROM {table} "
+              f"WHERE CAST(timezone('UTC', loadTime) AS DATE) <= r.day)" if full else "")
+    return f"""SELECT r.day, s.* FROM refreshes r JOIN {table} s
+  ON CAST(timezone('UTC', s.loadTime) AS DATE) <= r.day{latest}
+  QUALIFY row_number() OVER (PARTITION BY r.day, {", ".join("s." + k for k in keys)}
+                             ORDER BY {order}) = 1"""
+
+
+RESULT_RESTATEMENTS = f"""WITH refreshes AS (
+  SELECT DISTINCT CAST(timezone('UTC', loadTime) AS DATE) AS day FROM (
+    SELECT loadTime FROM src_customers UNION ALL SELECT loadTime FROM src_products UNION ALL
+    SELECT loadTime FROM src_orders UNION ALL SELECT loadTime FROM src_orderdetails)),
+c AS ({_seen_by('src_customers', True)}), p AS ({_seen_by('src_products', True)}),
+o AS ({_seen_by('src_orders', False)}), i AS ({_seen_by('src_orderdetails', False)}),
+months AS (SELECT i.day, CAST(date_trunc('month', o.orderDate) AS DATE) AS month,
+    sum(i.quantityOrdered * i.priceEach) AS revenue,
+    sum(i.quantityOrdered * (i.priceEach - p.buyPrice)) AS profit
+  FROM i JOIN o USING (day, orderNumber) JOIN c USING (day, customerNumber)
+  JOIN p USING (day, productCode)
+  WHERE coalesce({_upper('o.status')} <> 'CANCELLED', true) GROUP BY ALL),
+steps AS (SELECT day, lag(day) OVER (ORDER BY day) AS before FROM refreshes)
+SELECT s.day AS REFRESH_DATE, m.month AS MONTH,
+  CAST(coalesce(n.revenue, 0) AS DECIMAL(18,2)) AS REVENUE,
+  CAST(coalesce(n.profit, 0) AS DECIMAL(18,2)) AS PROFIT,
+  CAST(coalesce(n.revenue, 0) - b.revenue AS DECIMAL(18,2)) AS REVENUE_CHANGE,
+  CAST(coalesce(n.profit, 0) - b.profit AS DECIMAL(18,2)) AS PROFIT_CHANGE
+FROM steps s JOIN (SELECT DISTINCT month FROM months) m ON true
+LEFT JOIN months n ON n.day = s.day AND n.month = m.month
+LEFT JOIN months b ON b.day = s.before AND b.month = m.month
+WHERE n.month IS NOT NULL OR b.month IS NOT NULL"""
+
+
 def all_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -793,4 +866,8 @@ def all_sql() -> dict[str, str]:
         "column_profile": COLUMN_PROFILE,
         "employee_hierarchy": EMPLOYEE_HIERARCHY,
         "manager_sales_rollup": MANAGER_SALES_ROLLUP,
+        "extract_changes": EXTRACT_CHANGES,
+        "snapshot_history_replay": SNAPSHOT_HISTORY_REPLAY,
+        "departed_customer_erasure": DEPARTED_CUSTOMER_ERASURE,
+        "result_restatements": RESULT_RESTATEMENTS,
     }

@@ -9,7 +9,6 @@ which also cuts lineage between steps.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +16,9 @@ from pyspark.sql import functions as F
 from tidewater.operators import generations as gen
 from tidewater.operators.checks import evaluate_checks
 from tidewater.operators.release import merge_tags, restrict_by_tags
-from tidewater.plans import gold, quality, silver
-from tidewater.plans.history import (CUSTOMER_HISTORY, EMPLOYEE_HISTORY, PRODUCT_HISTORY,
-                                     load_times, run_label, run_snapshots)
+from tidewater.plans import quality, silver
+from tidewater.plans.history import load_times, run_label, run_snapshots
+from tidewater.plans.refresh import SNAPSHOTS, refresh_tables
 from tidewater.plans.warehouse import Warehouse
 from tidewater.session import use_utc
 from tidewater.sources import extracts as src
@@ -49,18 +48,11 @@ def load_bronze(spark: SparkSession, source_dir: str, warehouse_dir: str,
 
 # -- snapshots ---------------------------------------------------------------------
 
-_SNAPSHOTS = {
-    "customers_snapshot": (src.CUSTOMERS, silver.silver_customers, CUSTOMER_HISTORY),
-    "products_snapshot": (src.PRODUCTS, silver.silver_products, PRODUCT_HISTORY),
-    "employees_snapshot": (src.EMPLOYEES, silver.silver_employees, EMPLOYEE_HISTORY),
-}
-
-
 def snapshot(spark: SparkSession, source_dir: str, name: str, store: str) -> DataFrame:
     """Run a snapshot once per extract in load order (skipping runs already
     stored) and return the history after the last run."""
     use_utc(spark)
-    table, clean, spec = _SNAPSHOTS[name]
+    table, clean, spec = SNAPSHOTS[name]
     bronze = to_bronze(src.read_extracts(spark, source_dir, table), table)
     return run_snapshots(spark, bronze, lambda b: clean(b, None), spec, store)
 
@@ -184,67 +176,22 @@ def release(spark: SparkSession, df: DataFrame, tags: dict[str, list[str]],
 # -- whole build -------------------------------------------------------------------
 
 
-def _done(spark: SparkSession, path: str) -> bool:
-    fs, p, jvm = gen._fs(spark, path)
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
-
-
 def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str,
                     run_ts: dt.datetime, as_of: dt.date) -> DataFrame:
     """Bronze, silver, snapshots, gold and the quality report in dependency
-    order.  A step whose table was completely written before is skipped, so
-    a stopped build resumes where it stopped."""
+    order, from all extracts delivered so far.
+
+    The tables are generations labelled with the run's time.  Repeating a run
+    builds only what it hadn't finished; a later run builds everything anew.
+    Returns what this call built and what it skipped.
+    """
     use_utc(spark)
-    log: list[tuple[int, str, str, str]] = []
-
-    def step(layer: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        path = f"{warehouse_dir}/{layer}/{name}"
-        if _done(spark, path):
-            status = "skipped"
-        else:
-            write_full_refresh(build(), path)
-            status = "built"
-        log.append((len(log) + 1, layer, name, status))
-        return spark.read.parquet(path)
-
-    bronze = {t.bronze_name: step("bronze", t.bronze_name,
-                                  lambda t=t: bronze_table(src.read_extracts(spark, source_dir, t), t))
-              for t in sorted(src.SOURCES.values(), key=lambda t: t.name)}
-    s = {
-        "silver_customers": lambda: silver.silver_customers(bronze["CUSTOMERS"], run_ts),
-        "silver_employees": lambda: silver.silver_employees(bronze["EMPLOYEES"], run_ts),
-        "silver_offices": lambda: silver.silver_offices(bronze["OFFICES"], run_ts),
-        "silver_orders": lambda: silver.silver_orders(bronze["ORDERS"], as_of, run_ts),
-        "silver_order_items": lambda: silver.silver_order_items(bronze["ORDER_DETAILS"], run_ts),
-        "silver_payments": lambda: silver.silver_payments(bronze["PAYMENTS"], run_ts),
-        "silver_products": lambda: silver.silver_products(bronze["PRODUCTS"], run_ts),
-        "silver_product_lines": lambda: silver.silver_product_lines(bronze["PRODUCT_LINES"], run_ts),
-    }
-    sv = {name: step("silver", name, fn) for name, fn in s.items()}
-    hist = {}
-    for name in _SNAPSHOTS:
-        store = f"{warehouse_dir}/snapshots/{name}"
-        hist[name] = snapshot(spark, source_dir, name, store)
-        log.append((len(log) + 1, "snapshots", name, "built"))
-    dims = {
-        "dim_customer_scd2": step("gold", "dim_customer_scd2", lambda: gold.dim_customer_scd2(
-            hist["customers_snapshot"], run_ts)),
-        "dim_product_scd2": step("gold", "dim_product_scd2", lambda: gold.dim_product_scd2(
-            hist["products_snapshot"], run_ts)),
-        "dim_employee_scd2": step("gold", "dim_employee_scd2", lambda: gold.dim_employee_scd2(
-            hist["employees_snapshot"], run_ts)),
-        "dim_date": step("gold", "dim_date", lambda: gold.dim_date(sv["silver_orders"], as_of, run_ts)),
-    }
-    dims["fact_order_items"] = step("gold", "fact_order_items", lambda: gold.fact_order_items(
-        sv["silver_order_items"], sv["silver_orders"], dims["dim_customer_scd2"],
-        dims["dim_product_scd2"], as_of, run_ts))
-    dims["fact_customer_payments"] = step("gold", "fact_customer_payments",
-                                          lambda: gold.fact_customer_payments(
-                                              sv["silver_payments"], dims["dim_customer_scd2"],
-                                              run_ts))
-    tables = {**bronze, **sv, **dims, "bronze_customers": bronze["CUSTOMERS"]}
-    step("checks", "quality_report", lambda: quality.quality_report(tables, as_of))
-    return spark.createDataFrame(log, "STEP int, LAYER string, TABLE_NAME string, STATUS string")
+    run = refresh_tables(spark, src.read_sources(spark, source_dir), warehouse_dir,
+                         run_label(run_ts), run_ts, as_of)
+    tables = {**run.tables, "bronze_customers": run.tables["CUSTOMERS"]}
+    run.write("checks", {"quality_report": lambda: quality.quality_report(tables, as_of)})
+    return spark.createDataFrame(
+        run.steps, "STEP int, LAYER string, TABLE_NAME string, STATUS string")
 
 
 def warehouse_tables(w: Warehouse) -> dict[str, DataFrame]:

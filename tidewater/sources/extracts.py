@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.operators.generations import file_system
+
 _S = T.StringType()
 _L = T.LongType()
 _I = T.IntegerType()
@@ -43,6 +45,7 @@ class SourceTable:
 
 
 LOAD_TIME = "loadTime"
+SOURCE_PREFIX = "src_"
 
 #: Name in bronze tables of every source column.
 BRONZE_COLUMNS = {
@@ -124,6 +127,22 @@ def read_extracts(spark: SparkSession, root: str, table: SourceTable) -> DataFra
     return spark.read.schema(table.schema).parquet(source_path(root, table))
 
 
+def read_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The extracts found in a folder, by source name.
+
+    Every ``src_`` table of the folder must be declared here; one that isn't
+    raises, so that a new source is not ignored.  A declared table that isn't
+    there (yet) is empty.  Other files are no extracts and don't count.
+    """
+    fs, folder, _ = file_system(spark, root)
+    found = {s.getPath().getName().removesuffix(".parquet") for s in fs.listStatus(folder)}
+    unknown = {name for name in found if name.startswith(SOURCE_PREFIX)} - set(SOURCES)
+    if unknown:
+        raise ValueError(f"no schema is declared for {sorted(unknown)} in {root}")
+    return {name: read_extracts(spark, root, table) if name in found
+            else spark.createDataFrame([], table.schema) for name, table in SOURCES.items()}
+
+
 def latest_load_time(extracts: DataFrame, load_col: str = LOAD_TIME) -> Column:
     """The greatest load time as a scalar subquery (evaluated once per query)."""
     return extracts.select(F.max(load_col)).scalar()
