@@ -30,7 +30,9 @@ BITS = 1 << 26
 _SPREAD = (0x2545F491, 0x1B873593)  # odd, and small enough for 64-bit products
 _BUCKET_BITS = 32_768  # of Spark's bitmap functions
 # Text that a worker splits into words at a time (a single text may be longer).
-CHUNK_BYTES = 6_000_000
+CHUNK_BYTES = 3_000_000
+# Rows that it hands to Spark at a time.
+_BATCH_ROWS = 50_000
 _COUNTS = "lang string, phrase string, words int, n long"
 
 
@@ -71,7 +73,7 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     breaks |= codes == newline
     # A break counts for the next word, also across the empty strings between spaces.
     real = (codes != newline) & (codes != pc.index(words, "").as_py())
-    piece = np.cumsum(breaks)[real]
+    piece = np.cumsum(breaks, dtype=np.int32)[real]
     follows = np.zeros(len(piece), bool)
     follows[1:] = piece[1:] == piece[:-1]
     return words, codes[real], follows
@@ -82,19 +84,22 @@ def _count_chunk(lang, texts: pa.Array, promising: np.ndarray | None,
     """Occurrences of the chunk's phrases that this pass counts."""
     words, codes, follows = _split(texts)
 
-    def batch(parts: list[np.ndarray], n: np.ndarray) -> pa.RecordBatch:
-        text = [words.take(pa.array(p)) for p in parts]
-        phrase = text[0] if len(text) == 1 else pc.binary_join_element_wise(
-            *text, pa.scalar(" ", words.type))
-        return pa.record_batch([
-            pa.array([lang] * len(n), pa.string()), phrase.cast(pa.string()),
-            pa.array(np.full(len(n), len(parts), np.int32)), pa.array(n.astype(np.int64))],
-            names=["lang", "phrase", "words", "n"])
+    def rows(parts: list[np.ndarray], n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for start in range(0, len(n), _BATCH_ROWS):
+            some = slice(start, start + _BATCH_ROWS)
+            text = [words.take(pa.array(p[some])) for p in parts]
+            phrase = text[0] if len(text) == 1 else pc.binary_join_element_wise(
+                *text, pa.scalar(" ", words.type))
+            size = len(phrase)
+            yield pa.record_batch([
+                pa.repeat(pa.scalar(lang, pa.string()), size), phrase.cast(pa.string()),
+                pa.repeat(pa.scalar(len(parts), pa.int32()), size),
+                pa.array(n[some].astype(np.int64))], names=["lang", "phrase", "words", "n"])
 
     if not before:
         n = np.bincount(codes, minlength=len(words))
         used = np.flatnonzero(n)
-        yield batch([used], n[used])
+        yield from rows([used], n[used])
     crc = np.array([zlib.crc32(w.encode()) for w in words.to_pylist()], np.int64)
     first, second = crc * _SPREAD[0] % BITS, crc * _SPREAD[1] % BITS
 
@@ -112,7 +117,7 @@ def _count_chunk(lang, texts: pa.Array, promising: np.ndarray | None,
     a, b = codes[pairs - 1], codes[pairs]
     ends = chosen(pairs, [first[a], first[b]])
     keys, n = np.unique(codes[ends - 1] * len(words) + codes[ends], return_counts=True)
-    yield batch([keys // len(words), keys % len(words)], n)
+    yield from rows([keys // len(words), keys % len(words)], n)
     if longest < 3:
         return
     triples = pairs[follows[pairs - 1]]
@@ -121,7 +126,7 @@ def _count_chunk(lang, texts: pa.Array, promising: np.ndarray | None,
     heads, number = np.unique(codes[ends - 2] * len(words) + codes[ends - 1], return_inverse=True)
     keys, n = np.unique(number * len(words) + codes[ends], return_counts=True)
     heads = heads[keys // len(words)]
-    yield batch([heads // len(words), heads % len(words), keys % len(words)], n)
+    yield from rows([heads // len(words), heads % len(words), keys % len(words)], n)
 
 
 def count_phrases(docs: DataFrame, promising: np.ndarray | None = None,
