@@ -30,7 +30,7 @@ BITS = 1 << 26
 _SPREAD = (0x2545F491, 0x1B873593)  # odd, and small enough for 64-bit products
 _BUCKET_BITS = 32_768  # of Spark's bitmap functions
 # Text that a worker splits into words at a time (a single text may be longer).
-CHUNK_BYTES = 3_000_000
+CHUNK_BYTES = 2_000_000
 # Rows that it hands to Spark at a time.
 _BATCH_ROWS = 50_000
 _COUNTS = "lang string, phrase string, words int, n long"
@@ -150,6 +150,8 @@ def count_phrases(docs: DataFrame, promising: np.ndarray | None = None,
                         # Taken, not sliced: some of Arrow's text functions misread slices.
                         chunk = texts.take(pa.array(range(start, end)))
                         yield from _count_chunk(lang, chunk, promising, before, longest)
+                        del chunk
+                        pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     return rows.mapInArrow(count, _COUNTS).groupBy("lang", "phrase", "words").agg(
