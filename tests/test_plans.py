@@ -77,3 +77,28 @@ def test_hot_customers_and_products_are_split(spark, sample_dir):
              if "SortMergeJoin(skew=true)" in line]
     for key in ("CUSTOMER_NUMBER", "PRODUCT_CODE"):
         assert any(key in line for line in split), f"the join on {key} is not split"
+
+
+def test_stored_orders_and_lines_are_joined_without_a_shuffle(spark, sample_dir):
+    """Also after the tables were forgotten by the session's catalog."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for _ in range(2):
+            w = Warehouse.shared(spark, sample_dir)
+            plan = plan_of(w.silver_order_items.join(w.silver_orders, "ORDER_NUMBER"))
+            assert "SortMergeJoin" in plan and "Exchange" not in plan
+            rows = w.silver_order_items.count()
+            for table in spark.catalog.listTables():
+                if table.name.startswith("silver_order"):
+                    spark.sql(f"DROP TABLE {table.name}")
+        assert rows == Warehouse(spark, sample_dir).silver_order_items.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_reports_read_stored_tables(spark, sample_dir):
+    for name in ("sales_cube", "check_fact_measures", "monthly_sales_by_product_line"):
+        read = getattr(jobs, name)(spark, sample_dir).inputFiles()
+        assert any("/fact_order_items/gen=" in f for f in read)
+        assert not any("/src_" in f for f in read)

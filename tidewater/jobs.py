@@ -3,28 +3,30 @@ source extracts (``src_*.parquet``) and returns the job's result table.
 
 These are the entry points a scheduler calls.  Jobs that keep durable state
 (snapshots, bronze tables, published tables) write it to a fresh folder under
-the session's ``spark.checkpoint.dir`` and return what they read back.
+the session's ``spark.checkpoint.dir`` and return what they read back.  Reports and
+checks read the warehouse's stored tables, which the first job that needs one writes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import (approx, archive, changes, integrity, org, pipelines, quality, refresh,
-                             reports, restatements, silver)
+from tidewater.plans import (approx, archive, changes, integrity, issues, org, pipelines, quality,
+                             reconcile, refresh, reports, restatements, silver)
 from tidewater.plans.warehouse import Warehouse
 from tidewater.session import new_work_dir
 from tidewater.sources import extracts as src
 
 
 def _w(spark: SparkSession, source_dir: str) -> Warehouse:
-    return Warehouse(spark, source_dir)
+    """The warehouse whose stored tables all jobs on these extracts share."""
+    return Warehouse.shared(spark, source_dir)
 
 
 def _written(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Build one table of the warehouse, write it, and return what is stored."""
     path = new_work_dir(spark, name)
-    getattr(_w(spark, source_dir), name).write.mode("overwrite").parquet(path)
+    getattr(Warehouse(spark, source_dir), name).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -193,14 +195,11 @@ def check_scd2_ranges(spark, source_dir):
 
 
 def _checked_tables(spark, source_dir, specs):
-    """The tables the checks read, each built once and materialized, so
-    that many checks of one table do not rebuild it."""
-    w = _w(spark, source_dir)
+    """The stored tables that the checks read."""
     needed = set()
     for s in specs:
         needed.update(t for t in (s.table, s.parent, s.other) if t)
-    w.materialize(needed, new_work_dir(spark, "checked"))
-    return pipelines.warehouse_tables(w)
+    return pipelines.warehouse_tables(_w(spark, source_dir), needed)
 
 
 def bronze_declared_checks(spark, source_dir):
@@ -224,7 +223,6 @@ def gold_declared_checks(spark, source_dir):
 def quality_report(spark, source_dir):
     """All 89 checks in one job."""
     w = _w(spark, source_dir)
-    w.materialize(set(Warehouse.BUILD_ORDER), new_work_dir(spark, "checked"))
     return quality.quality_report(pipelines.warehouse_tables(w), w.as_of)
 
 
@@ -237,7 +235,7 @@ def bronze_load(spark, source_dir):
 
 def publish_gate(spark, source_dir):
     """Stage, check and publish the silver and gold tables."""
-    w = _w(spark, source_dir)
+    w = Warehouse(spark, source_dir)
     work = new_work_dir(spark, "publish")
     # Staging builds every table once, in dependency order, from staged inputs.
     w.materialize(set(Warehouse.BUILD_ORDER), pipelines.staging_dir(work, w.run_ts))
@@ -337,6 +335,30 @@ def result_restatements(spark, source_dir):
         refresh.refresh_dates({t.name: w.extracts(t) for t in tables}))
 
 
+def revenue_reconciliation(spark, source_dir):
+    """Every delivered order line accounted for, by month and outcome."""
+    w = _w(spark, source_dir)
+    path = new_work_dir(spark, "line_outcomes")
+    reconcile.line_outcomes(w.bronze_all_loads(src.ORDER_DETAILS), w.silver_orders,
+                            w.dim_customer_scd2, w.dim_product_scd2).write.mode(
+        "overwrite").parquet(path)
+    return reconcile.revenue_reconciliation(spark.read.parquet(path), w.fact_order_items)
+
+
+def profit_change_drivers(spark, source_dir):
+    """Profit against the year before, by volume, prices, costs and range."""
+    w = _w(spark, source_dir)
+    return reconcile.profit_change_drivers(point_in_time_order_items(spark, source_dir),
+                                           w.silver_order_items, w.dim_product_scd2)
+
+
+def data_issue_history(spark, source_dir):
+    """When each data-quality issue appeared and when it was resolved."""
+    w = _w(spark, source_dir)
+    sources = src.read_sources(spark, source_dir)
+    return issues.issue_history(spark, sources, refresh.refresh_dates(sources), w.as_of)
+
+
 # -- integrity and profiles ------------------------------------------------------------
 
 def orphan_references(spark, source_dir):

@@ -802,6 +802,52 @@ LEFT JOIN months b ON b.day = s.before AND b.month = m.month
 WHERE n.month IS NOT NULL OR b.month IS NOT NULL"""
 
 
+# -- revenue and profit explained -------------------------------------------------------
+
+_LINE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in ["quantityOrdered", "priceEach", "orderLineNumber"])
+
+REVENUE_RECONCILIATION = f"""WITH {_silver_ctes()}, dc AS ({DIM_CUSTOMER_SCD2}), dp AS ({DIM_PRODUCT_SCD2}),
+lines AS (SELECT *, quantityOrdered * priceEach AS revenue, row_number() OVER (
+    PARTITION BY orderNumber, productCode ORDER BY loadTime DESC, {_LINE_ORDER}) AS rn
+  FROM src_orderdetails),
+judged AS (SELECT CAST(date_trunc('month', o.ORDER_DATE) AS DATE) AS month, l.revenue,
+    CASE WHEN l.rn > 1 THEN 'superseded' WHEN o.ORDER_NUMBER IS NULL THEN 'no_order'
+         WHEN o.IS_CANCELLED THEN 'cancelled'
+         WHEN o.CUSTOMER_NUMBER NOT IN (SELECT CUSTOMER_NUMBER FROM dc WHERE IS_CURRENT) THEN 'no_customer'
+         WHEN l.productCode NOT IN (SELECT PRODUCT_CODE FROM dp WHERE IS_CURRENT) THEN 'no_product'
+         ELSE 'reported' END AS outcome
+  FROM lines l LEFT JOIN so o ON o.ORDER_NUMBER = l.orderNumber),
+sums AS (SELECT month, outcome, count(*) AS n, sum(revenue) AS revenue FROM judged GROUP BY ALL)
+SELECT month AS MONTH, outcome AS OUTCOME, n AS SOURCE_ROWS, CAST(revenue AS DECIMAL(18,2)) AS REVENUE,
+  CASE WHEN sum(revenue) OVER (PARTITION BY month) = 0 THEN 0
+       ELSE CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY month) AS DOUBLE) END
+    AS REVENUE_SHARE FROM sums"""
+
+PROFIT_CHANGE_DRIVERS = f"""WITH pit AS ({POINT_IN_TIME_ORDER_ITEMS}), items AS ({SILVER_ORDER_ITEMS}),
+dp AS ({DIM_PRODUCT_SCD2}),
+m AS (SELECT p.PRODUCT_CODE AS code, CAST(date_trunc('month', p.ORDER_DATE) AS DATE) AS month,
+    sum(i.QUANTITY_ORDERED) AS q, sum(p.LINE_REVENUE) AS r, sum(p.LINE_COST) AS c
+  FROM pit p JOIN items i USING (ORDER_NUMBER, PRODUCT_CODE) GROUP BY ALL),
+before AS (SELECT code, CAST(month + INTERVAL 1 YEAR AS DATE) AS month, q, r, c FROM m),
+pairs AS (SELECT code, month, coalesce(m.q, 0) AS q, coalesce(m.r, 0) AS r, coalesce(m.c, 0) AS c,
+    coalesce(b.q, 0) AS q0, coalesce(b.r, 0) AS r0, coalesce(b.c, 0) AS c0
+  FROM m FULL JOIN before b USING (code, month)
+  WHERE month BETWEEN (SELECT min(month) FROM before) AND (SELECT max(month) FROM m)),
+named AS (SELECT PRODUCT_CODE AS code, arg_max(coalesce(PRODUCT_LINE, ''), VERSION_NUMBER) AS line
+  FROM dp GROUP BY ALL)
+SELECT month AS MONTH, nullif(line, '') AS PRODUCT_LINE, CAST(sum(r - c) AS DECIMAL(18,2)) AS PROFIT,
+  CAST(sum(r0 - c0) AS DECIMAL(18,2)) AS PROFIT_BEFORE,
+  CAST(round(sum(CASE WHEN q > 0 AND q0 > 0 THEN (q - q0) * (r0 - c0) / q0 ELSE 0 END), 2)
+       AS DECIMAL(18,2)) AS VOLUME_EFFECT,
+  CAST(round(sum(CASE WHEN q > 0 AND q0 > 0 THEN r - q * r0 / q0 ELSE 0 END), 2)
+       AS DECIMAL(18,2)) AS PRICE_EFFECT,
+  CAST(round(sum(CASE WHEN q > 0 AND q0 > 0 THEN q * c0 / q0 - c ELSE 0 END), 2)
+       AS DECIMAL(18,2)) AS COST_EFFECT,
+  CAST(sum(CASE WHEN q > 0 AND q0 > 0 THEN 0 ELSE (r - c) - (r0 - c0) END) AS DECIMAL(18,2))
+    AS RANGE_EFFECT
+FROM pairs JOIN named USING (code) GROUP BY ALL"""
+
+
 def all_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -870,4 +916,6 @@ def all_sql() -> dict[str, str]:
         "snapshot_history_replay": SNAPSHOT_HISTORY_REPLAY,
         "departed_customer_erasure": DEPARTED_CUSTOMER_ERASURE,
         "result_restatements": RESULT_RESTATEMENTS,
+        "revenue_reconciliation": REVENUE_RECONCILIATION,
+        "profit_change_drivers": PROFIT_CHANGE_DRIVERS,
     }

@@ -194,8 +194,9 @@ def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str,
         run.steps, "STEP int, LAYER string, TABLE_NAME string, STATUS string")
 
 
-def warehouse_tables(w: Warehouse) -> dict[str, DataFrame]:
-    """Every table the checks read, keyed by its table name."""
-    bronze = {t.bronze_name: w.bronze(t) for t in src.SOURCES.values()}
-    return {**bronze, **w.silver_tables(), **w.gold_tables(),
-            "bronze_customers": bronze["CUSTOMERS"]}
+def warehouse_tables(w: Warehouse, names: set[str] | None = None) -> dict[str, DataFrame]:
+    """The tables the checks read, keyed by table name (None: all of them)."""
+    tables = {t.bronze_name: w.bronze(t) for t in src.SOURCES.values()}
+    tables["bronze_customers"] = tables["CUSTOMERS"]
+    return tables | {name: getattr(w, name) for name in Warehouse.BUILD_ORDER
+                     if names is None or name in names}

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.rules import VALID_STATUSES
@@ -98,10 +98,37 @@ def declared_report(tables: dict[str, DataFrame], specs: list[CheckSpec]) -> Dat
 
 # -- hand-written business rules -------------------------------------------------
 
+# The rules that look at one row, as conditions; the checks below and the history
+# of issues use the same ones.
+
+def bad_credit_limit(lo=0, hi=500000) -> Column:
+    return (F.col("CREDIT_LIMIT") < lo) | (F.col("CREDIT_LIMIT") > hi)
+
+
+def bad_order_dates(as_of: dt.date, first_day: dt.date = dt.date(2003, 1, 1),
+                    last_day: dt.date = dt.date(2025, 12, 31)) -> Column:
+    od = F.col("ORDER_DATE")
+    return ((od > F.add_months(F.lit(as_of), 12)) | (F.col("REQUIRED_DATE") < od)
+            | (F.col("SHIPPED_DATE") < od) | (od < F.lit(first_day)) | (od > F.lit(last_day)))
+
+
+def bad_revenue() -> Column:
+    return ((F.col("LINE_REVENUE") <= 0) | (F.col("QUANTITY_ORDERED") <= 0)
+            | (F.col("PRICE_EACH") <= 0))
+
+
+def bad_payment(limit=150000) -> Column:
+    a = F.col("AMOUNT")
+    return (a == 0) | (a > limit) | (a < -limit)
+
+
+def bad_status(allowed=VALID_STATUSES) -> Column:
+    return F.col("STATUS").isNotNull() & ~F.col("STATUS").isin(*allowed)
+
+
 def check_credit_limit(customers: DataFrame, lo=0, hi=500000) -> DataFrame:
     """Cleaned customers with a negative or excessive credit limit."""
-    c = F.col("CREDIT_LIMIT")
-    return customers.where((c < lo) | (c > hi)).select(
+    return customers.where(bad_credit_limit(lo, hi)).select(
         "CUSTOMER_NUMBER", "CUSTOMER_NAME", "CREDIT_LIMIT")
 
 
@@ -110,18 +137,13 @@ def check_order_dates(orders: DataFrame, as_of: dt.date,
                       last_day: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
     """Orders dated more than a year after ``as_of`` or outside the business
     period, or required or shipped before they were ordered."""
-    od = F.col("ORDER_DATE")
-    bad = ((od > F.add_months(F.lit(as_of), 12)) | (F.col("REQUIRED_DATE") < od)
-           | (F.col("SHIPPED_DATE") < od) | (od < F.lit(first_day)) | (od > F.lit(last_day)))
-    return orders.where(bad).select(
+    return orders.where(bad_order_dates(as_of, first_day, last_day)).select(
         "ORDER_NUMBER", "ORDER_DATE", "REQUIRED_DATE", "SHIPPED_DATE", "STATUS")
 
 
 def check_positive_revenue(items: DataFrame) -> DataFrame:
     """Order lines with non-positive revenue, quantity or price."""
-    bad = ((F.col("LINE_REVENUE") <= 0) | (F.col("QUANTITY_ORDERED") <= 0)
-           | (F.col("PRICE_EACH") <= 0))
-    return items.where(bad).select(
+    return items.where(bad_revenue()).select(
         "ORDER_NUMBER", "PRODUCT_CODE", "LINE_REVENUE", "QUANTITY_ORDERED", "PRICE_EACH")
 
 
@@ -134,8 +156,7 @@ def check_orders_have_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def check_payment_amount(payments: DataFrame, limit=150000) -> DataFrame:
     """Zero payments and payments or refunds beyond the limit."""
-    a = F.col("AMOUNT")
-    return payments.where((a == 0) | (a > limit) | (a < -limit)).select(
+    return payments.where(bad_payment(limit)).select(
         "CUSTOMER_NUMBER", "CHECK_NUMBER", "PAYMENT_DATE", "AMOUNT", "PAYMENT_TYPE")
 
 
@@ -146,8 +167,7 @@ def check_customer_rowcount(bronze_customers: DataFrame, customers: DataFrame) -
 
 def check_order_status(orders: DataFrame, allowed=VALID_STATUSES) -> DataFrame:
     """Orders whose cleaned status is set but not an allowed value."""
-    s = F.col("STATUS")
-    return orders.where(s.isNotNull() & ~s.isin(*allowed)).select(
+    return orders.where(bad_status(allowed)).select(
         "ORDER_NUMBER", "STATUS", "ORDER_DATE")
 
 
