@@ -1,93 +1,58 @@
-"""Latest row per key over a stream, and aggregates that follow it.
+"""The newest row per key of a stream, and a summary that follows it.
 
-``latest_deliveries`` is a native streaming aggregation (its state lives in
-Spark's state store, one entry per key) that keeps every delivery of a key
-together with the time of the micro-batch that brought it; each micro-batch
-emits only the keys it touched.  ``maintain_aggregate`` turns those keys
-into signed changes: the best delivery from earlier micro-batches is the
-previous winner (sign -1), the best delivery overall is the new winner (sign
-+1); when they are equal nothing changes.  "Best" means greatest ordering
-columns with NULLs lowest, so late or repeated deliveries correct earlier
-results instead of adding to them.
+Every micro-batch is merged into a stored table with one row per key: the one
+with the greatest ordering columns so far.  A row that is delivered again
+replaces the older one, so the table grows with its keys and not with their
+deliveries.  The summary is computed from that table, so it can't drift.
 
-The changes are folded into a small aggregate table in a ``foreachBatch``
-sink.  Each micro-batch writes a new generation named by its batch id; a
-batch that was already written (a restart after the write but before the
-commit) is skipped, so every change is applied exactly once.  All of this
-runs in the JVM: no Python code runs per key.
+Both are kept as generations named by the micro-batch's id.  After a restart
+Spark may repeat a micro-batch under its old id; it is then skipped, or written
+again from the generation before it, so every row counts exactly once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators import generations as gen
+from tidewater.operators.dedupe import latest_per_key
 
 
-def latest_deliveries(stream: DataFrame, keys: Sequence[str], order_by: Sequence[str],
-                      values: Sequence[str]) -> DataFrame:
-    """Per key, every delivery so far as ``(arrived, row)`` where ``row``
-    holds the ordering columns (compared in order) and then ``values``."""
-    fields = [F.col(c).alias(f"o{i}") for i, c in enumerate(order_by)]
-    fields += [F.col(v).alias(f"v_{v}") for v in values]
-    stamped = stream.withColumn("__arrived", F.current_timestamp())
-    delivery = F.struct(F.col("__arrived").alias("arrived"), F.struct(*fields).alias("row"))
-    return stamped.groupBy(*keys).agg(F.collect_list(delivery).alias("deliveries"))
+def maintain_latest(stream: DataFrame, keys: Sequence[str], order_by: Sequence[str],
+                    summary: Callable[[DataFrame], DataFrame], store: str, checkpoint: str,
+                    available_now: bool = True) -> StreamingQuery:
+    """Start keeping the newest row per key in ``<store>/rows`` and ``summary``
+    of these rows in ``<store>/summary``.
 
-
-def signed_changes(touched: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Signed changes of the winning row for the keys of one micro-batch."""
-    deliveries = F.col("deliveries")
-    now = F.array_max(F.transform(deliveries, lambda d: d["arrived"]))
-    earlier = F.filter(deliveries, lambda d: d["arrived"] < now)
-    old = F.array_max(F.transform(earlier, lambda d: d["row"]))
-    new = F.array_max(F.transform(deliveries, lambda d: d["row"]))
-    changed = old.isNull() | (old != new)
-
-    def signed(sign: int, row: Column) -> Column:
-        return F.struct(F.lit(sign).alias("SIGN"), *[row[f"v_{v}"].alias(v) for v in values])
-    pair = F.array(F.when(old.isNotNull() & changed, signed(-1, old)),
-                   F.when(changed, signed(1, new)))
-    return (touched.select(F.explode(F.filter(pair, lambda x: x.isNotNull())).alias("c"))
-            .select("c.*"))
-
-
-def maintain_aggregate(deliveries: DataFrame, values: Sequence[str], group_by: dict[str, Column],
-                       measures: dict[str, Column], store: str, checkpoint: str,
-                       keep: Column | None = None, available_now: bool = True) -> StreamingQuery:
-    """Fold the winners' changes into an aggregate table kept as generations.
-
-    ``measures`` maps output names to expressions over one change row (with
-    its ``SIGN``); they are summed per ``group_by`` (output name to expression).  ``keep`` filters the
-    groups that stay in the table (for example non-empty ones).
+    A table that this run has written is removed when two newer ones exist.
     """
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    rows, totals = f"{store}/rows", f"{store}/summary"
+    written: list[str] = []
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
         spark: SparkSession = batch.sparkSession
         label = f"{batch_id:012d}"
-        if label in gen.list_generations(spark, store):
+        if label in gen.list_generations(spark, totals):
             return
-        changes = signed_changes(batch, values)
-        delta = changes.groupBy(*[e.alias(n) for n, e in group_by.items()]).agg(
-            *[F.sum(expr).alias(name) for name, expr in measures.items()])
-        latest = gen.latest_generation(spark, store)
-        merged = delta
-        if latest is not None:
-            merged = gen.read_generation(spark, store, latest).unionByName(delta)
-        merged = merged.groupBy(*group_by).agg(*[F.sum(n).alias(n) for n in measures])
-        if keep is not None:
-            merged = merged.where(keep)
-        gen.write_generation(merged, store, label)
-
-    writer = (deliveries.writeStream.outputMode("update").foreachBatch(apply)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def read_aggregate(spark: SparkSession, store: str) -> DataFrame | None:
-    latest = gen.latest_generation(spark, store)
-    return None if latest is None else gen.read_generation(spark, store, latest)
+        earlier = [x for x in gen.list_generations(spark, rows) if x < label]
+        if earlier:
+            batch = batch.unionByName(gen.read_generation(spark, rows, earlier[-1]))
+        gen.write_generation(latest_per_key(batch, keys, tie_break=order_by), rows, label)
+        gen.write_generation(summary(gen.read_generation(spark, rows, label)), totals, label)
+        written.append(label)
+        if len(written) > 2:
+            old = written.pop(0)
+            for table in (rows, totals):
+                fs, path, _ = gen.file_system(spark, gen.generation_path(table, old))
+                fs.delete(path, True)
+
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def read_summary(spark: SparkSession, store: str) -> DataFrame:
+    """The summary after the last complete micro-batch."""
+    return gen.read_current(spark, f"{store}/summary")

@@ -1,4 +1,4 @@
-"""Streaming aggregates over landed order and payment extracts."""
+"""Streaming summaries of landed order and payment extracts."""
 
 from __future__ import annotations
 
@@ -9,58 +9,40 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.functions.text import clean_upper
 from tidewater.sources import extracts as src
 from tidewater.streaming.append import read_landed
-from tidewater.streaming.latest import latest_deliveries, maintain_aggregate, read_aggregate
+from tidewater.streaming.latest import maintain_latest
 
-MONEY = "decimal(18,2)"
 
+def _newest_first(table: src.SourceTable) -> list[str]:
+    """Load time, then the remaining columns in source order."""
+    return [src.LOAD_TIME, *[c for c in table.columns if c not in (*table.keys, src.LOAD_TIME)]]
+
+
+def status_counts(orders: DataFrame) -> DataFrame:
+    return orders.groupBy(clean_upper("status").alias("STATUS")).agg(
+        F.count(F.lit(1)).alias("ORDERS"))
 
-def start_order_status_counts(spark: SparkSession, landing_dir: str, work_dir: str,
-                              files_per_batch: int | None = None,
-                              available_now: bool = True) -> StreamingQuery:
-    """Keep the number of orders currently in each status.
 
-    An order's current row is its delivery with the greatest load time
-    (ties to the greatest remaining columns); when it changes, the order
-    moves from its old status to its new one.
-    """
-    stream = read_landed(spark, landing_dir, src.ORDERS, files_per_batch)
-    stream = stream.withColumn("current_status", clean_upper("status"))
-    order = ["loadTime", "orderDate", "requiredDate", "shippedDate", "status", "comments",
-             "customerNumber"]
-    deliveries = latest_deliveries(stream, ["orderNumber"], order, ["current_status"])
-    return maintain_aggregate(
-        deliveries, ["current_status"], {"STATUS": F.col("current_status")},
-        {"ORDERS": F.col("SIGN").cast("bigint")},
-        f"{work_dir}/status_counts", f"{work_dir}/checkpoint",
-        keep=F.col("ORDERS") != 0, available_now=available_now)
+def daily_payments(payments: DataFrame) -> DataFrame:
+    amount = F.col("amount")
+    return payments.groupBy(F.col("paymentDate").alias("PAYMENT_DATE")).agg(
+        F.count_if(amount >= 0).alias("PAYMENTS"), F.count_if(amount < 0).alias("REFUNDS"),
+        F.sum(amount).cast("decimal(18,2)").alias("NET_AMOUNT"))
 
 
-def read_order_status_counts(spark: SparkSession, work_dir: str) -> DataFrame:
-    df = read_aggregate(spark, f"{work_dir}/status_counts")
-    return df.select("STATUS", F.col("ORDERS").cast("bigint").alias("ORDERS"))
+def start_order_status_counts(spark: SparkSession, landing_dir: str, work_dir: str,
+                              files_per_batch: int | None = None,
+                              available_now: bool = True) -> StreamingQuery:
+    """Keep the number of orders in each status, by each order's newest row."""
+    return maintain_latest(read_landed(spark, landing_dir, src.ORDERS, files_per_batch),
+                           src.ORDERS.keys, _newest_first(src.ORDERS), status_counts,
+                           f"{work_dir}/orders", f"{work_dir}/checkpoint", available_now)
 
 
 def start_payments_daily(spark: SparkSession, landing_dir: str, work_dir: str,
                          files_per_batch: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
-    """Keep daily payment and refund counts and net amounts, each check
-    counted once (its latest delivery), late deliveries included."""
-    stream = read_landed(spark, landing_dir, src.PAYMENTS, files_per_batch)
-    deliveries = latest_deliveries(stream, ["customerNumber", "checkNumber"],
-                                   ["loadTime", "paymentDate", "amount"],
-                                   ["paymentDate", "amount"])
-    sign, amount = F.col("SIGN"), F.col("amount")
-    return maintain_aggregate(
-        deliveries, ["paymentDate", "amount"], {"PAYMENT_DATE": F.col("paymentDate")},
-        {"PAYMENTS": (sign * (amount >= 0).cast("int")).cast("bigint"),
-         "REFUNDS": (sign * (amount < 0).cast("int")).cast("bigint"),
-         "NET_AMOUNT": (sign.cast("decimal(10,0)") * amount).cast(MONEY)},
-        f"{work_dir}/payments_daily", f"{work_dir}/checkpoint",
-        keep=(F.col("PAYMENTS") + F.col("REFUNDS")) > 0, available_now=available_now)
-
-
-def read_payments_daily(spark: SparkSession, work_dir: str) -> DataFrame:
-    df = read_aggregate(spark, f"{work_dir}/payments_daily")
-    return df.select("PAYMENT_DATE", F.col("PAYMENTS").cast("bigint").alias("PAYMENTS"),
-                     F.col("REFUNDS").cast("bigint").alias("REFUNDS"),
-                     F.col("NET_AMOUNT").cast(MONEY).alias("NET_AMOUNT"))
+    """Keep daily payment and refund counts and net amounts, each check counted
+    once (its newest delivery), late deliveries included."""
+    return maintain_latest(read_landed(spark, landing_dir, src.PAYMENTS, files_per_batch),
+                           src.PAYMENTS.keys, _newest_first(src.PAYMENTS), daily_payments,
+                           f"{work_dir}/payments", f"{work_dir}/checkpoint", available_now)
