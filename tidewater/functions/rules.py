@@ -88,8 +88,18 @@ def is_late(shipped: Column | str, required: Column | str, as_of) -> Column:
     return F.coalesce(ref > _col(required), F.lit(False))
 
 
+def safe_divide(num: Column | str, den: Column | str, default: object = 0) -> Column:
+    """``num / den``, or ``default`` when the denominator is zero or NULL.
+
+    A NULL numerator gives NULL.  With ``default=None`` there is no ratio
+    without a denominator, which is what percentages in the models use.
+    """
+    n, d = _col(num), _col(den)
+    return F.when(d != 0, n / d).otherwise(F.lit(default))
+
+
 def pct_of(num: Column | str, den: Column | str, scale: int = 2) -> Column:
     """``num / den * 100`` rounded half up to ``scale`` places, on decimals;
     NULL when the denominator is zero or NULL."""
-    n, d = _col(num), _col(den)
-    return F.when((d != 0), F.round(n * 100 / d, scale)).cast(f"decimal(12,{scale})")
+    ratio = safe_divide(_col(num) * 100, den, None)
+    return F.round(ratio, scale).cast(f"decimal(12,{scale})")

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import (approx, archive, changes, integrity, issues, org, pipelines, quality,
-                             reconcile, refresh, reports, restatements, silver)
+from tidewater.plans import (approx, archive, changes, integrity, issues, org, personal_data,
+                             pipelines, quality, reconcile, refresh, reports, restatements, silver)
 from tidewater.plans.warehouse import Warehouse
-from tidewater.session import new_work_dir
+from tidewater.session import new_work_dir, use_utc
 from tidewater.sources import extracts as src
 
 
@@ -303,6 +303,13 @@ def departed_customer_erasure(spark, source_dir):
                                             _w(spark, source_dir).run_ts)
 
 
+def personal_data_register(spark, source_dir):
+    """Every personal value held about each customer contact and employee."""
+    use_utc(spark)
+    return personal_data.write_register(src.read_sources(spark, source_dir),
+                                        new_work_dir(spark, "register") + "/personal_data")
+
+
 # -- history explained ---------------------------------------------------------------
 
 def customer_change_log(spark, source_dir):

@@ -848,6 +848,42 @@ SELECT month AS MONTH, nullif(line, '') AS PRODUCT_LINE, CAST(sum(r - c) AS DECI
 FROM pairs JOIN named USING (code) GROUP BY ALL"""
 
 
+_PERSONAL_COLUMNS = {
+    ("customer", "src_customers", "customerNumber"): [
+        "contactLastName", "contactFirstName", "phone", "addressLine1", "addressLine2", "city",
+        "state", "postalCode"],
+    ("employee", "src_employees", "employeeNumber"): ["lastName", "firstName", "email"]}
+_FREE_TEXT = [("src_orders", "comments"), ("src_products", "productDescription"),
+              ("src_productlines", "textDescription"), ("src_productlines", "htmlDescription")]
+_HELD = " UNION ALL ".join(
+    f"SELECT '{person}' AS pt, {key} AS pn, '{table}' AS t, '{c}' AS c, {_trim(c)} AS v, "
+    f"timezone('UTC', loadTime) AS seen FROM {table}"
+    for (person, table, key), columns in _PERSONAL_COLUMNS.items() for c in columns)
+_NAMED = " UNION ".join(
+    f"SELECT '{person}' AS pt, {key} AS pn, {value} AS v FROM {table}"
+    for person, table, key, value in [
+        ("customer", "src_customers", "customerNumber", _trim("phone")),
+        ("employee", "src_employees", "employeeNumber", _trim("email")),
+        ("customer", "src_customers", "customerNumber",
+         f"{_trim('contactFirstName')} || ' ' || {_trim('contactLastName')}"),
+        ("employee", "src_employees", "employeeNumber",
+         f"{_trim('firstName')} || ' ' || {_trim('lastName')}")])
+_TEXTS = " UNION ALL ".join(
+    f"SELECT '{t}' AS t, '{c}' AS c, lower({c}) AS x, timezone('UTC', loadTime) AS seen FROM {t}"
+    for t, c in _FREE_TEXT)
+_EDGE = r"[^\p{L}\p{Nd}]"
+PERSONAL_DATA_REGISTER = f"""WITH held AS ({_HELD}), named AS ({_NAMED}), texts AS ({_TEXTS}),
+texts_once AS (SELECT t, c, x, count(*) AS n, min(seen) AS lo, max(seen) AS hi FROM texts
+               WHERE x IS NOT NULL GROUP BY ALL),
+found AS (SELECT pt, pn, t, c, v, sum(n) AS n, min(lo) AS lo, max(hi) AS hi
+  FROM named JOIN texts_once ON contains(x, lower(v))
+  WHERE regexp_matches(x, '(^|{_EDGE})' || regexp_escape(lower(v)) || '($|{_EDGE})') GROUP BY ALL)
+SELECT pt AS PERSON_TYPE, pn AS PERSON_NUMBER, t AS TABLE_NAME, c AS COLUMN_NAME, v AS VALUE,
+  count(*) AS SOURCE_ROWS, min(seen) AS FIRST_LOADED_AT, max(seen) AS LAST_LOADED_AT
+FROM held WHERE v IS NOT NULL GROUP BY ALL
+UNION ALL SELECT pt, pn, t, c, v, CAST(n AS BIGINT), lo, hi FROM found"""
+
+
 def all_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -916,6 +952,7 @@ def all_sql() -> dict[str, str]:
         "snapshot_history_replay": SNAPSHOT_HISTORY_REPLAY,
         "departed_customer_erasure": DEPARTED_CUSTOMER_ERASURE,
         "result_restatements": RESULT_RESTATEMENTS,
+        "personal_data_register": PERSONAL_DATA_REGISTER,
         "revenue_reconciliation": REVENUE_RECONCILIATION,
         "profit_change_drivers": PROFIT_CHANGE_DRIVERS,
     }
