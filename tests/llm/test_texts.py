@@ -15,7 +15,7 @@ from tidewater.llm.language_model import score_texts
 from tidewater.llm.language_model import train_language_model as train_katz
 from tidewater.llm.packing import best_fit_places, default_tokenizer, pack_documents
 from tidewater.llm.sharding import interleaved_shards
-from tidewater.llm.toxicity import score_toxicity, train_toxicity
+from tidewater.llm.toxicity import find_thresholds, score_toxicity
 from tidewater.llm.url_filter import LISTED, judge_urls
 
 
@@ -70,14 +70,29 @@ def test_languages_are_told_apart(spark, docs):
     assert nothing["lang_pred"] == "und" and nothing["score"] == 0
 
 
-def test_toxic_word_is_learned_from_made_up_labels(docs):
+def test_toxic_word_is_learned_from_made_up_labels(spark, docs):
     texts = [f"w{i} w{i + 1} {'grumblefits' if i % 4 == 0 else 'fine'} w{i + 2}" for i in range(200)]
-    labelled = docs(*texts).withColumn("toxic", (F.col("doc_id") % 4 == 0).cast("int"))
-    model = train_toxicity(labelled)
-    rows = score_toxicity(docs("q grumblefitting r", "q fine r", None, ""), model).collect()
-    assert [r["toxicity"] >= 0.5 for r in sorted(rows)] == [True, False, False, False]
-    untrained = train_toxicity(labelled.where("toxic = 0"))
-    assert score_toxicity(docs("a"), untrained).count() == 1
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)] + [(200, 7)],
+                                   "doc_id long, toxic int")
+    rows = docs(*texts, "q grumblefitting r", "q fine r", None, "").withColumn("toxicity", F.lit("x"))
+    scored = {r["doc_id"]: r["toxicity"] for r in score_toxicity(rows, labels).collect()}
+    assert [scored[i] >= 0.5 for i in range(204)] == [i % 4 == 0 for i in range(200)] + [
+        True, False, False, False]
+    assert max(r["toxicity"] for r in score_toxicity(
+        rows, labels.where("toxic = 0")).collect()) < 0.5
+    assert score_toxicity(rows.limit(0), labels).count() == 0
+
+
+def test_thresholds_do_not_depend_on_how_much_was_learned_from(spark):
+    # Clean texts reach 1, toxic ones start at 0, and there are ten times as many clean ones.
+    scores = [(i, "en", (i % 100) / 50 - 1) for i in range(1000)] + [
+        (1000 + i, "en", (i % 100) / 50) for i in range(100)]
+    scored = spark.createDataFrame(scores, "doc_id long, _toxic_lang string, _toxic_logit double")
+    labels = scored.selectExpr("doc_id", "cast(doc_id >= 1000 as int) as toxic")
+    whole = find_thresholds(scored, labels, [])
+    assert whole["en"] == whole[""] and 0.9 < whole["en"] < 1.1
+    part = find_thresholds(scored, labels, [i for i in range(1000, 1100) if i % 2])
+    assert abs(part["en"] - whole["en"]) < 0.05
 
 
 def test_katz_probabilities_sum_to_one_after_every_word(docs):
@@ -140,5 +155,23 @@ def test_listed_rules_and_odd_urls(spark):
     assert (rows[4]["host"], rows[5]["path"], rows[1]["path"]) == ("", "", "/en/2")
 
 
+def test_mined_rules_learn_what_blocked_urls_share(spark):
+    listed = [("block", "bad.com", "/"), ("block", "net", "/es/"), ("allow", "good.org", "/")]
+    words = "/".join(f"w{i}" for i in range(30))
+    urls = [f"http://{sub}.bad.com/casino/{i}" for i in range(20) for sub in ("a", "b")]
+    urls += [f"http://x{i}.net/es/casino/{i}" for i in range(10)]
+    urls += [f"http://good.org/news/{i}" for i in range(40)] + ["http://bad.com/" + words] * 9
+    asked = {"http://new.info/casino/7": "block", "http://new.info/news/7": "allow",
+             "http://x1.net/en/news": "allow", "http://other.net/de/1": "allow",
+             "http://new.info/w3/w4": "block", "http://new.com/a": "allow"}
+    pages = spark.createDataFrame(list(enumerate([*urls, *asked])), "page_id long, url string")
+    rows = {r["page_id"]: r["verdict"] for r in judge_urls(pages, listed, 0.05).collect()}
+    assert {u: rows[len(urls) + i] for i, u in enumerate(asked)} == asked
+
+
+def test_no_urls(spark):
+    assert judge_urls(spark.createDataFrame([], "page_id long, url string"), LISTED).count() == 0
+
+
 def test_tokenizer_folder_is_named_by_the_environment():
     assert default_tokenizer().startswith(os.environ["TOKENIZER_DIR"])

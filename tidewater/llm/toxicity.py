@@ -4,8 +4,9 @@ A word's embedding is the sum of hashed embeddings of the word and its
 beginnings, so unseen inflections of a known insult still resemble it.  Filters
 of one to three words run over the text, the strongest response of each counts,
 and a logistic layer combines them.  The network is trained in numpy on a
-bounded sample of labelled texts.  Thresholds are set apart for each language,
-as predicted from the text, and scores are shifted so that 0.5 is the threshold.
+bounded sample of labelled texts.  Thresholds are set for each language, as
+predicted from the text, on all labelled texts that it wasn't trained on, and
+scores are shifted so that 0.5 is the threshold.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import crc_mod, hash_unit, read_table
+from tidewater.llm.common import crc_mod, hash_unit, read_table, stored
 from tidewater.llm.language_id import (LanguageModel, predict_languages, text_chunks,
                                        train_language_model)
 
@@ -39,7 +40,7 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
     languages: LanguageModel
-    thresholds: dict[str, float] = field(default_factory=dict)  # logits; "" for all languages
+    fitted: list[int] = field(default_factory=list)  # ids of the texts it was trained on
 
 
 def word_parts(words: list[str]) -> np.ndarray:
@@ -153,88 +154,139 @@ def _fit_network(texts: list[str], toxic: np.ndarray, model: ToxicityModel, epoc
                     step(0, total, keys)
 
 
-def _threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
-    """The middle of the widest gap among the cuts with the best F1."""
+def _threshold(logits: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
+    """The middle of the widest gap among the cuts with the best F1.
+
+    There are so many toxic and clean texts at each of the ``logits``.
+    """
     order = np.argsort(-logits)
-    hits = np.cumsum(toxic[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + toxic.sum())
+    hits, called = np.cumsum(toxic[order]), np.cumsum((toxic + clean)[order])
+    f1 = 2 * hits / (called + toxic.sum())
     ranked = np.append(logits[order], logits.min() - 1)
     cuts = np.flatnonzero(f1 >= f1.max() - 1e-9)
     at = cuts[np.argmax(ranked[cuts] - ranked[cuts + 1])]
     return float(ranked[at] + ranked[at + 1]) / 2
 
 
-def train_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Learn from ``doc_id, text, lang, toxic`` (0 or 1; other rows are skipped).
+def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from documents (``doc_id, text, lang``) and ``doc_id, toxic`` (0 or 1;
+    other labels are skipped).
 
-    At most ``SAMPLE`` texts of either label are drawn by a hash of their id; a
-    fifth of them sets the thresholds.  Without texts of both labels the model
-    calls nothing toxic.
+    The network is fitted to at most ``SAMPLE`` texts of either label.  They are
+    drawn by a hash of their id before any text is moved.  Without texts of both
+    labels the model calls nothing toxic.
     """
-    rows = labelled.where("toxic in (0, 1) and text is not null").select(
-        "doc_id", "text", "lang", "toxic", hash_unit(F.col("doc_id")).alias("draw"))
-    sample = rows.where("toxic = 1").orderBy("draw", "doc_id").limit(SAMPLE).union(
-        rows.where("toxic = 0").orderBy("draw", "doc_id").limit(SAMPLE)).toPandas()
+    known = docs.select("doc_id").join(
+        labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id").withColumn(
+        "draw", hash_unit(F.col("doc_id")))
+    drawn = known.where("toxic = 1").orderBy("draw", "doc_id").limit(SAMPLE).union(
+        known.where("toxic = 0").orderBy("draw", "doc_id").limit(SAMPLE))
+    # At most twice SAMPLE ids.
+    sample = docs.select("doc_id", "text", "lang").join(
+        F.broadcast(drawn), "doc_id").where("text is not null").toPandas().sort_values(
+        ["toxic", "draw", "doc_id"])
     rng = np.random.default_rng(1)
     model = ToxicityModel(
         np.zeros((BUCKETS, DIM), np.float32),
         [rng.normal(0, 0.3, (w, DIM, FILTERS)).astype(np.float32) for w in WIDTHS],
         np.zeros(FILTERS * len(WIDTHS), np.float32),
         rng.normal(0, 0.1, FILTERS * len(WIDTHS)).astype(np.float32), -1.0,
-        train_language_model(labelled.sparkSession.createDataFrame(
+        train_language_model(docs.sparkSession.createDataFrame(
             sample[["text", "lang"]], "text string, lang string")))
     toxic = sample["toxic"].to_numpy(np.float32)
     if len(set(toxic)) < 2:
-        model.weights[:], model.thresholds = 0, {"": 0.0}
+        model.weights[:] = 0
         return model
     model.filters[0][0, :, 0] = np.eye(DIM)[0]
     model.weights[0] = 1
-    aside = np.arange(len(sample)) % 5 == 0
-    texts = sample["text"].to_numpy(object)
-    _fit_network(texts[~aside].tolist(), toxic[~aside], model)
-
-    check = aside if 0 < toxic[aside].sum() < aside.sum() else np.ones(len(sample), bool)
-    scorer = Scorer(model)
-    logits = np.concatenate([scorer.logits(part) for _, part in text_chunks(texts[check].tolist())])
-    languages, _, _ = predict_languages(model.languages, texts[check].tolist())
-    model.thresholds = {"": _threshold(logits, toxic[check])}
-    for lang in set(languages):
-        own = languages == lang
-        if min(toxic[check][own].sum(), (1 - toxic[check][own]).sum()) >= 20:
-            model.thresholds[lang] = _threshold(logits[own], toxic[check][own])
+    aside = np.arange(len(sample)) % 5 == 0  # thresholds need texts that weren't learned by heart
+    model.fitted = sample["doc_id"][~aside].tolist()
+    _fit_network(sample["text"][~aside].tolist(), toxic[~aside], model)
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``toxicity`` (0 to 1; from 0.5 on, the text counts as toxic).
-
-    Only ``text`` decides, and all of it.  Null texts and texts without words
-    are scored like a text in which no filter finds anything.
-    """
+def toxicity_logits(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add ``_toxic_lang`` and ``_toxic_logit``: the text's language as the model
+    sees it, and how much speaks for toxic.  Only ``text`` decides, and all of it."""
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = Scorer(model)
         for batch in batches:
-            parts = []
+            languages, logits = [], []
             for _, texts in text_chunks(batch["text"].tolist()):
-                languages, _, _ = predict_languages(model.languages, texts)
-                cut = [model.thresholds.get(x, model.thresholds[""]) for x in languages]
-                parts.append(1 / (1 + np.exp(-(scorer.logits(texts) - cut).clip(-30, 30))))
-            yield batch.assign(toxicity=np.concatenate(parts) if parts else [])
+                languages.append(predict_languages(model.languages, texts)[0])
+                logits.append(scorer.logits(texts))
+            yield batch.assign(_toxic_lang=np.concatenate(languages) if languages else [],
+                               _toxic_logit=np.concatenate(logits) if logits else [])
 
-    schema = docs.select("*", F.lit(0.0).alias("toxicity")).schema
+    schema = docs.select("*", F.lit("").alias("_toxic_lang"), F.lit(0.0).alias("_toxic_logit")).schema
     return docs.mapInPandas(score, schema)
 
 
-def train_on_folder(spark: SparkSession, folder: str) -> ToxicityModel:
-    """A model learned from the labels of four fifths of the documents."""
-    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    return train_toxicity(docs.join(labels.select("doc_id", "toxic"), "doc_id").where(
-        crc_mod(F.col("doc_id"), 5) != 0))
+def find_thresholds(scored: DataFrame, labels: DataFrame, fitted: list[int],
+                    least: int = 20) -> dict[str, float]:
+    """The logit from which texts count as toxic, by language (``""`` for others).
+
+    All labelled texts count but those the model was trained on.  The rest of
+    each label stands for all of it, so the cut doesn't depend on how large a
+    part the training sample was.  A language needs ``least`` texts of either
+    label for a cut of its own.
+    """
+    ids = scored.sparkSession.createDataFrame([(i,) for i in fitted], "doc_id long").withColumn(
+        "known", F.lit(1))
+    # Only counts by language, label and hundredth leave Spark.
+    bins = scored.join(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id").join(
+        F.broadcast(ids), "doc_id", "left").groupBy(
+        F.col("_toxic_lang").alias("lang"), "toxic",
+        F.round(F.greatest(F.least("_toxic_logit", F.lit(40.0)), F.lit(-40.0)), 2).alias("logit")
+    ).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("known").isNull()).alias("new")).toPandas()
+
+    def cut(rows: pd.DataFrame, fewest: int) -> float | None:
+        rows = rows.astype({"n": float, "new": float})
+        both = rows.groupby("toxic")[["n", "new"]].sum().reindex([0, 1], fill_value=0)
+        if both["new"].min() < fewest:
+            return None
+        weight = rows["new"] * (both["n"] / both["new"]).loc[rows["toxic"]].to_numpy()
+        at = weight.groupby([rows["logit"], rows["toxic"]]).sum().unstack(fill_value=0).reindex(
+            columns=[0, 1], fill_value=0)
+        at = at[at.sum(axis=1) > 0]
+        return _threshold(at.index.to_numpy(), at[1].to_numpy(), at[0].to_numpy())
+
+    found = {lang: cut(rows, least) for lang, rows in bins.groupby("lang")}
+    # A corpus with hardly any labels has to do with the texts learned from.
+    overall = cut(bins, 1)
+    found[""] = cut(bins.assign(new=bins["n"]), 1) if overall is None else overall
+    return {lang: c for lang, c in found.items() if c is not None}
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``toxicity`` (0 to 1; from 0.5 on, the text counts as toxic), learned
+    from the labels of some of the documents (``doc_id, toxic``).
+
+    Null texts and texts without words are scored like a text in which no filter
+    finds anything; repeated documents score alike.  Without labels of both
+    kinds nothing is toxic.  A column ``toxicity`` is replaced, others stay.
+    """
+    model = train_toxicity(docs, labels)
+    rows = docs.drop("toxicity", "_toxic_lang", "_toxic_logit")
+    scored = stored(toxicity_logits(rows, model), "toxicity")
+    cuts = find_thresholds(scored, labels, model.fitted)
+    by_lang = F.create_map(*[F.lit(x) for pair in cuts.items() for x in pair] or [
+        F.lit(""), F.lit(0.0)])
+    default = F.lit(cuts.get("", 0.0))
+    above = F.col("_toxic_logit") - F.coalesce(F.try_element_at(by_lang, "_toxic_lang"), default)
+    return scored.withColumn(
+        "toxicity", 1 / (1 + F.exp(-F.greatest(F.least(above, F.lit(30.0)), F.lit(-30.0))))).drop(
+        "_toxic_lang", "_toxic_logit")
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels of four fifths of a folder's documents."""
+    return read_table(spark, folder, "labels").where(crc_mod(F.col("doc_id"), 5) != 0)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of four fifths of them."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return score_toxicity(docs, train_on_folder(spark, folder)).select(
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    return score_toxicity(docs, training_labels(spark, folder)).select(
         "doc_id", (crc_mod(F.col("doc_id"), 5) == 0).alias("held_out"),
         F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

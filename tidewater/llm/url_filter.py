@@ -2,7 +2,9 @@
 
 A hand-written list settles the URLs it covers.  Those verdicts are labels:
 frequent-pattern mining finds combinations of URL tokens that nearly always come
-with a block, and these rules judge the URLs that the list leaves open.  Rules
+with a block, and these rules judge the URLs that the list leaves open.  What a
+listed rule looked at is taken out of its URLs first; otherwise mining would only
+repeat which hosts the list blocks.  Rules
 are found by an index on their rarest token, so a URL meets only rules it may
 match.
 """
@@ -52,6 +54,33 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(names, words), lambda x: ~x.endswith("=")))
 
 
+def left_to_learn(fits: Column, tokens: Column, rules: list[tuple[str, str, str]]) -> Column:
+    """A labelled URL's tokens without those that its listed rule names."""
+    named = F.array(*[url_tokens(F.lit(name), F.lit(start)) for _, name, start in rules])
+    return F.array_except(tokens, F.get(named, fits))
+
+
+def token_groups(labelled: DataFrame) -> DataFrame:
+    """Tokens that occur in exactly the same URLs, as ``token, item``.
+
+    ``item`` is the first token of the group.  Mined as one item, a long path
+    doesn't give a rule for every selection of its words.
+    """
+    # URLs are told apart by two hashes of all their tokens, tokens by their sums.
+    marks = [F.sum(h.cast("decimal(38,0)")) for h in (F.xxhash64("tokens"), F.hash("tokens"))]
+    where = labelled.select("tokens", F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), *[m.alias(f"mark{i}") for i, m in enumerate(marks)])
+    same = ["n", "mark0", "mark1"]
+    return attach(where, where.groupBy(*same).agg(F.min("token").alias("item")), same).select(
+        "token", "item")
+
+
+def as_items(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Replace tokens by the groups they belong to; those without one go."""
+    found = attach(rows.select(*keys, F.explode("tokens").alias("token")), groups, ["token"])
+    return found.groupBy(*keys).agg(F.collect_set("item").alias("tokens"))
+
+
 def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """Token combinations that imply a block: ``tokens, confidence``.
 
@@ -77,8 +106,9 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], min_support:
 
     ``rule`` is the listed rule that fits, as host and path; where none does,
     it is null and the verdict is ``block`` if a mined rule matches, else
-    ``allow``.  Null URLs and URLs without ``://`` are allowed.  Equal URLs are
-    judged once.
+    ``allow``.  Of tokens that always came together in labelled URLs, one is
+    enough for a rule to match.  Null URLs and URLs without ``://`` are allowed.
+    Equal URLs are judged once.
     """
     host, path = url_parts(F.col("url"))
     rows = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -87,11 +117,18 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], min_support:
     verdicts = F.array(*(F.lit(verdict) for verdict, _, _ in rules))
     tokens = url_tokens(F.col("host"), F.col("path"))
     judged = known.where("fits is not null").select(
-        tokens.alias("tokens"), (F.get(verdicts, F.col("fits")) == "block").alias("blocked"))
-    mined = mine_rules(judged, min_support, min_confidence)
-
-    open_urls = known.where("fits is null").select("host", "path").distinct().withColumn(
-        "tokens", tokens)
+        F.array_sort(left_to_learn(F.col("fits"), tokens, rules)).alias("tokens"),
+        (F.get(verdicts, F.col("fits")) == "block").alias("blocked"))
+    groups = stored(token_groups(judged), "url-tokens")
+    # Equal sets of tokens are replaced once; every URL still counts.
+    judged = judged.withColumnRenamed("tokens", "all")
+    items = as_items(judged.select("all", F.col("all").alias("tokens")).distinct(), groups, ["all"])
+    labelled = attach(judged, items, ["all"], "left").select(
+        F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens"), "blocked")
+    mined = mine_rules(labelled, min_support, min_confidence)
+
+    open_urls = as_items(known.where("fits is null").select("host", "path").distinct().withColumn(
+        "tokens", tokens), groups, ["host", "path"])
     seen = open_urls.select(F.explode("tokens").alias("token")).groupBy("token").agg(
         F.count(F.lit(1)).alias("n"))
     index = (mined.select("tokens", F.explode("tokens").alias("token")).join(seen, "token", "left")
