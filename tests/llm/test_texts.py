@@ -39,16 +39,6 @@ def test_packed_ids_are_the_tokenizers_and_fill_sequences_without_holes(docs):
     assert max(filled.values()) <= 64
 
 
-def test_equal_texts_share_their_tokens(docs):
-    rows = docs("a b c", None, "", "a b c", "d " * 200, "a b c", "d " * 200, (7, "e"), (7, "f"))
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    plain, shared = [pack_documents(rows, default_tokenizer(), 64, keep_ids=False, many_copies=m)
-                     for m in (False, True)]
-    assert sorted(map(tuple, shared.select(columns).collect())) == sorted(
-        map(tuple, plain.select(columns).collect()))
-    assert shared.groupBy("sequence_id").sum("length").where("`sum(length)` > 64").count() == 0
-
-
 def test_best_fit_is_tight():
     places = best_fit_places({7: 10, 3: 10, 1: 5}, 10)
     assert places[:, 2].max() + 1 <= 11

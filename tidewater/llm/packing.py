@@ -23,10 +23,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import attach, hash_unit, rank_within, read_table, stored
+from tidewater.llm.common import hash_unit, rank_within, read_table, stored
 
 CACHED_WORDS = 600_000
 LEARNED_TOGETHER = 4_000  # words that are encoded at a time
@@ -124,20 +124,6 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         + ", ids array<int>" * keep_ids)
 
 
-def shared_pieces(docs: DataFrame, tokenizer_path: str, capacity: int,
-                  keep_ids: bool = True) -> DataFrame:
-    """``token_pieces``, but equal texts are encoded once and share the result."""
-    marked = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
-        "_key", F.unhex(F.sha2("text", 256)))
-    # One row per text leaves each task already, however many copies it has.
-    copies = Window.partitionBy("_key").orderBy("doc_id")
-    texts = marked.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").select(
-        F.col("_key").alias("doc_id"), "text")
-    pieces = stored(token_pieces(texts, tokenizer_path, capacity, keep_ids=keep_ids), "text-pieces")
-    return attach(marked.select("doc_id", "_key"), pieces.withColumnRenamed("doc_id", "_key"),
-                  ["_key"]).drop("_key")
-
-
 def best_fit_places(counts: dict[int, int], capacity: int) -> np.ndarray:
     """Places for ``counts[length]`` pieces of each length.
 
@@ -211,17 +197,11 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
-                   keep_ids: bool = True, many_copies: bool = False) -> DataFrame:
+                   keep_ids: bool = True) -> DataFrame:
     """Tokenise documents and pack them: the columns of ``token_pieces`` with
-    ``sequence_id`` and ``offset``.
-
-    With ``many_copies``, texts are first brought together so that equal ones
-    are encoded once.  The result is the same; it pays for a corpus that hasn't
-    been deduplicated.
-    """
-    cut = shared_pieces if many_copies else token_pieces
-    return best_fit(stored(cut(docs, tokenizer_path, capacity, keep_ids=keep_ids), "pieces"),
-                    capacity)
+    ``sequence_id`` and ``offset``."""
+    return best_fit(stored(token_pieces(docs, tokenizer_path, capacity, keep_ids=keep_ids),
+                           "pieces"), capacity)
 
 
 def default_tokenizer() -> str:
@@ -231,4 +211,4 @@ def default_tokenizer() -> str:
 def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's tokens in sequences of 4096."""
     return pack_documents(read_table(spark, folder, "documents"), default_tokenizer(),
-                          keep_ids=False, many_copies=True)
+                          keep_ids=False)
