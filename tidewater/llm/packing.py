@@ -70,23 +70,20 @@ class WordTokenizer:
         odd = [w for w in words if "|" in w]
         self._words.update(zip(odd, self._encode(odd), strict=True))
 
-    def ids(self, text: str) -> bytes:
-        if _ODD_SPACE.search(text):
-            return self._encode([text])[0]
-        words = text.split()
-        try:
-            return b"".join(map(self._words.__getitem__, words))
-        except KeyError:
-            return self._encode([text])[0]
-
-    def prepare(self, texts: list[str]) -> None:
-        """Learn the words of texts that are about to be encoded."""
+    def ids(self, texts: list[str]) -> Iterator[bytes]:
+        """Token ids of each text; words that weren't seen before are learned first."""
         if len(self._words) > CACHED_WORDS:
             self._words.clear()
-        new = set().union(*map(str.split, texts)).difference(self._words)
-        words = list(new)
-        for i in range(0, len(words), LEARNED_TOGETHER):
-            self._learn(words[i:i + LEARNED_TOGETHER])
+        # Split once: the same string objects also keep their hashes.
+        split = list(map(str.split, texts))
+        new = list(set().union(*split).difference(self._words))
+        for i in range(0, len(new), LEARNED_TOGETHER):
+            self._learn(new[i:i + LEARNED_TOGETHER])
+        for text, words in zip(texts, split, strict=True):
+            if _ODD_SPACE.search(text):
+                yield self._encode([text])[0]
+            else:
+                yield b"".join(map(self._words.__getitem__, words))
 
 
 _tokenizers: dict[str, WordTokenizer] = {}  # one per worker process and file
@@ -108,9 +105,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
             for i in range(0, len(batch), 100):
                 part, rows = batch[i:i + 100], []
                 texts = [t or "" for t in part["text"]]
-                tokenizer.prepare(texts)
-                for doc, text in zip(part["doc_id"], texts, strict=True):
-                    ids = tokenizer.ids(text) + end
+                for doc, tokens in zip(part["doc_id"], tokenizer.ids(texts), strict=True):
+                    ids = tokens + end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[at:at + 4 * capacity]
                         rows.append((doc, piece, at // 4, len(own) // 4, zlib.crc32(own),
