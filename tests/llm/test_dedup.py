@@ -90,6 +90,41 @@ def test_most_changed_lines_are_found(docs):
     assert len(found) >= 0.9 * 200
 
 
+def edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_lines_with_typos_all_over_match_as_brute_force_says(docs):
+    """Lines and typos are made up: up to a fifth of the letters are wrong."""
+    rng, letters, texts = random.Random(6), "abcdefghijklmnoprstuvw", []
+    for i in range(120):
+        line = " ".join("".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(30))
+        share = (0.05, 0.1, 0.15, 0.2)[i % 4]
+        texts += [line, "".join(rng.choice(letters) if c != " " and rng.random() < share else c
+                                for c in line)]
+    similar = {i + 1 for i in range(0, 240, 2)
+               if 5 * edits(texts[i], texts[i + 1]) <= max(map(len, texts[i:i + 2]))}
+    found = removed(remove_repeated_lines(docs(*texts)))
+    assert found <= similar and len(similar) > 100
+    assert len(found) >= 0.9 * len(similar)
+
+
+def test_long_lines_with_few_typos_match(docs):
+    words = made_up_text(random.Random(7), 17_000)
+    changed = [w[::-1] if i % 500 == 0 else w for i, w in enumerate(words)]
+    assert removed(remove_repeated_lines(docs(" ".join(words), " ".join(changed)))) == {1}
+
+
+def test_no_lines(docs):
+    assert remove_repeated_lines(docs("a").limit(0)).count() == 0
+    assert removed(remove_repeated_lines(docs(None, "", "\n\n", "a b"))) == set()
+
+
 def test_edits_of_lines_count_letters(docs):
     # The lines and their typos are made up for this test.
     line = "seventeen travellers carried wooden lanterns through abandoned mountain villages yesterday"
