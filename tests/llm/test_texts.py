@@ -144,6 +144,18 @@ def test_leaks_are_found_and_cut(spark, docs):
     assert cleaned == {0: f"{filler}  end", 1: "a  here now", 2: "tiny", 3: None}
 
 
+def test_columns_with_the_names_of_added_ones(spark, docs):
+    items = spark.createDataFrame([(1, "tiny item")], "item_id long, text string")
+    table = docs("one tiny item of many", None, "clean").withColumns(
+        {c: F.lit("mine") for c in ("n_words", "leaks", "shard", "slot")})
+    assert [r["n_words"] for r in sorted(find_leaks(table, items).collect())] == [5, 0, 1]
+    cleaned = remove_leaks(table, items)
+    assert cleaned.columns == table.columns
+    assert [(r["text"], r["leaks"]) for r in sorted(cleaned.collect())] == [
+        ("one  of many", "mine"), (None, "mine"), ("clean", "mine")]
+    assert {r["slot"] for r in interleaved_shards(table, 1).collect()} == {0, 1, 2}
+
+
 def test_listed_rules_and_odd_urls(spark):
     urls = ["http://WWW.Example.com/en/1", "https://a.example.com/en/2?x", "http://b.net/es/3#y",
             "http://example.com/EN/", None, "no scheme", "http://example.org/1", "http://xcom/"]

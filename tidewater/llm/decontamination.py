@@ -159,8 +159,11 @@ def automata(items: DataFrame, window: int) -> Iterator[ItemAutomaton]:
     yield block.finish()
 
 
+ADDED = ("n_words", "leaks", "leaked_items")
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """Add to documents ``n_words``, ``leaks`` and ``leaked_items``.
+    """Add to documents, or replace, ``n_words``, ``leaks`` and ``leaked_items``.
 
     ``leaks`` lists word positions from, to, from, to, ... of the merged spans
     that are in ``items`` (columns ``item_id``, ``text``); ``leaked_items``
@@ -168,6 +171,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame
     beyond ASCII, without regard to the case of A to Z.  Null and empty texts
     have no words.  Items without words match nothing.
     """
+    docs = docs.drop(*ADDED)
     out, columns = docs.select("*", F.lit(0).cast("long").alias("n_words"),
                                F.array().cast("array<int>").alias("leaks"),
                                F.array().cast("array<string>").alias("leaked_items")), docs.columns
@@ -197,12 +201,15 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = 10,
     """Documents without their leaked passages; those of which more than
     ``max_coverage`` of the words leaked go as a whole.
 
-    Other documents and all columns stay as they are.
+    Other documents, null and empty texts among them, and all columns stay as they are.
     """
     @F.pandas_udf("string")
     def cut(texts: pd.Series, leaks: pd.Series) -> pd.Series:
         cleaned = []
         for text, spans in zip(texts, leaks, strict=True):
+            if not len(spans):
+                cleaned.append(text)
+                continue
             raw, at, kept = text.encode(), 0, []
             places = [m.span() for m in re.finditer(rb"[^ ]+", fold(text))]
             for a, b in zip(spans[::2], spans[1::2], strict=True):
@@ -211,12 +218,14 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = 10,
             cleaned.append(b"".join([*kept, raw[at:]]).decode())
         return pd.Series(cleaned, dtype=object)
 
-    found = find_leaks(docs, items, window)
+    # Columns of the documents that have the names of added ones step aside meanwhile.
+    aside = {c: f"_own_{c}" for c in ADDED if c in docs.columns}
+    found = find_leaks(docs.withColumnsRenamed(aside), items, window)
     leaked = F.aggregate(F.transform("leaks", lambda x, i: F.when(i % 2 == 0, -x).otherwise(x)),
                          F.lit(0), lambda a, b: a + b)
-    clean = found.where(F.size("leaks") == 0).select(docs.columns)
-    rest = found.where((F.size("leaks") > 0) & (leaked <= max_coverage * F.col("n_words")))
-    return clean.union(rest.withColumn("text", cut("text", "leaks")).select(docs.columns))
+    return found.where((F.size("leaks") == 0) | (leaked <= max_coverage * F.col("n_words"))
+                       ).withColumn("text", cut("text", "leaks")).drop(*ADDED).withColumnsRenamed(
+        {own: c for c, own in aside.items()})
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,13 +15,14 @@ from tidewater.llm.common import hash_unit, rank_within, read_table
 
 
 def interleaved_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
-    """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (place in the shard, from 0).
+    """Add or replace ``shard`` (0 to ``shards`` - 1) and ``slot`` (place in it, from 0).
 
     Needs ``doc_id`` and ``source``; all columns are kept, so pass only those
     to be written.  Row counts of any two shards differ by at most one.  Rows
     without a source form a source of their own.  The same rows and seed give
     the same shards; with fewer rows than shards, some shards stay empty.
     """
+    docs = docs.drop("shard", "slot")
     rows = docs.select(
         F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"),
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("stratum"),
