@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.decontamination import find_leaks, remove_leaks
 from tidewater.llm.language_id import codewords, detect_language, train_language_model
-from tidewater.llm.language_model import score_texts
+from tidewater.llm.language_model import discounts, score_texts
 from tidewater.llm.language_model import train_language_model as train_katz
 from tidewater.llm.packing import best_fit_places, default_tokenizer, pack_documents
 from tidewater.llm.sharding import interleaved_shards
@@ -110,6 +110,45 @@ def test_katz_probabilities_sum_to_one_after_every_word(docs):
         assert min(table) > 0 and np.isclose(sum(table) + c["back"] * rest, 1)
 
 
+def test_scores_are_those_of_a_plain_recursive_model(docs):
+    rng = np.random.default_rng(1)
+    words = [f"w{i}" for i in range(40)]
+    odds = np.arange(40, 0, -1.0) ** 2
+    train = [list(rng.choice(words, 12, p=odds / odds.sum())) for _ in range(60)]
+    model = train_katz(docs(*map(" ".join, train)))
+    pairs = Counter(p for t in train for p in zip(["", *t], [*t, ""], strict=True))
+    single = Counter(w for t in train for w in [*t, ""])
+
+    def keep(counts: Counter) -> dict:
+        factor = discounts(Counter(counts.values()))
+        return {k: n * (factor[n] if n < len(factor) else 1) for k, n in counts.items()}
+
+    kept, alone = keep(pairs), keep(single)
+    once, twice = (sum(n == k for n in single.values()) for k in (1, 2))
+    total = sum(single.values())
+    lost = max(1 - sum(alone.values()) / total, 0.5 / (total + 1))
+    scale = (1 - lost) / sum(alone.values())
+
+    def chance(word: str, before: str | None = None) -> float:
+        if before is None:
+            return alone[word] * scale if word in alone else lost / max(
+                1.0, once * once / (2 * max(twice, 1)))
+        seen = [w for a, w in pairs if a == before]
+        if not seen:
+            return chance(word)
+        n, left = (sum(c[before, w] for w in seen) for c in (pairs, kept))
+        free = max(n - left, n * 0.5 / (n + 1))
+        if word in seen:
+            return kept[before, word] / (left + free)
+        return free / (left + free) * chance(word) / max(1 - sum(map(chance, seen)), lost)
+
+    asked = [["w0", "w1", "w39"], ["new", "w2"], [], train[0]]
+    rows = {r["doc_id"]: r["score"] for r in score_texts(docs(*map(" ".join, asked)), model).collect()}
+    for i, t in enumerate(asked):
+        assert np.isclose(rows[i], sum(np.log10(chance(w, before)) for before, w in
+                                       zip(["", *t], [*t, ""], strict=True)))
+
+
 def test_pairs_of_rare_words_count(docs):
     """Of 1,500 equally frequent words, each is followed by the same one each time."""
     texts = [f"a{i} b{i}" for i in range(1500)] * 2
