@@ -91,3 +91,12 @@ def test_free_text_that_names_people(spark):
     got = personal_data.mentions(sources).select("PERSON_NUMBER", "VALUE", "SOURCE_ROWS").collect()
     assert {tuple(r) for r in got} == {
         (1, "Ann-Lee Ångström", 1), (1, "+1 (2) 34", 2), (2, "A B\\E.", 1)}
+
+
+def test_runs_of_a_text_are_hashes_without_the_text(spark):
+    texts = spark.createDataFrame([(7, "One two, one TWO three")], "text_id long, text string")
+    got = personal_data.text_runs(texts, [2, 3, 9])
+    assert [(f.name, f.dataType.simpleString()) for f in got.schema] == [
+        ("text_id", "bigint"), ("key", "bigint")]
+    # one two, two one, two three; one two one, two one two, one two three
+    assert got.count() == got.distinct().count() == 3 + 3
