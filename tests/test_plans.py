@@ -102,3 +102,9 @@ def test_reports_read_stored_tables(spark, sample_dir):
         read = getattr(jobs, name)(spark, sample_dir).inputFiles()
         assert any("/fact_order_items/gen=" in f for f in read)
         assert not any("/src_" in f for f in read)
+
+
+def test_order_lines_move_once_for_cleaning_and_orders(spark, sample_dir):
+    items = Warehouse(spark, sample_dir).silver_order_items
+    plan = plan_of(items.groupBy("ORDER_NUMBER").count())
+    assert plan.count("Exchange hashpartitioning") == 1
