@@ -8,7 +8,7 @@ import re
 import pytest
 
 from tidewater import jobs
-from tidewater.plans.warehouse import Warehouse
+from tidewater.plans.warehouse import Warehouse, bucket_count
 
 # Jobs whose result is a plain lazy plan over the sources.
 LAZY_JOBS = [
@@ -108,3 +108,9 @@ def test_order_lines_move_once_for_cleaning_and_orders(spark, sample_dir):
     items = Warehouse(spark, sample_dir).silver_order_items
     plan = plan_of(items.groupBy("ORDER_NUMBER").count())
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_buckets_grow_in_number_not_in_size():
+    # A hundred million order lines take about 600 MB.
+    assert bucket_count(5_000_000) == 8
+    assert 100_000_000 / bucket_count(600_000_000) < 1_000_000
