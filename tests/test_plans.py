@@ -8,7 +8,9 @@ import re
 import pytest
 
 from tidewater import jobs
+from tidewater.operators import generations as gen
 from tidewater.plans.warehouse import Warehouse, bucket_count
+from tidewater.session import new_work_dir
 
 # Jobs whose result is a plain lazy plan over the sources.
 LAZY_JOBS = [
@@ -114,3 +116,11 @@ def test_buckets_grow_in_number_not_in_size():
     # A hundred million order lines take about 600 MB.
     assert bucket_count(5_000_000) == 8
     assert 100_000_000 / bucket_count(600_000_000) < 1_000_000
+
+
+def test_stored_tables_are_packed_tightly(spark):
+    keys = spark.range(2000).selectExpr("md5(string(id)) AS KEY")
+    path = gen.write_generation(keys, new_work_dir(spark, "test-packed"), "1")
+    stored = spark.read.parquet(path)
+    assert all(".zstd." in name for name in stored.inputFiles())
+    assert stored.count() == 2000
