@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
+from tidewater.llm import line_dedup
 from tidewater.llm.common import connected_components
 from tidewater.llm.exact_dedup import exact_duplicates
 from tidewater.llm.line_dedup import remove_repeated_lines
@@ -150,6 +153,21 @@ def test_lines_are_linked_through_any_line_of_a_bucket(docs):
     assert found == {i for i in range(90) if i % 3}
 
 
+def test_crowded_runs_are_dealt_in_shares_and_stay_whole(docs, monkeypatch):
+    """All lines share their beginning, made up for this test; every row of that run stays."""
+    monkeypatch.setattr(line_dedup, "SHARES", 4)
+    monkeypatch.setattr(line_dedup, "CROWDED", 2)
+    rng, start = random.Random(9), "one two three"
+    texts = docs(*(" ".join([start, *made_up_text(rng, 3)]) for _ in range(40)))
+    lines = texts.select(F.xxhash64("text").alias("line"),
+                         F.struct("doc_id", F.lit(0).alias("pos")).alias("first"))
+    shared = line_dedup._shared_buckets(texts, lines)
+    run = shared.where(F.col("bucket") == F.xxhash64(*map(F.lit, start.split())))
+    assert run.select("line").distinct().count() == run.count() == 40
+    plan = shared._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("posexplode") == 1  # the texts are taken apart once
+
+
 def test_long_lines_without_spaces_stay_once(docs):
     # Made up for this test.
     line = "今天早上我们沿着河边走了很久然后在老桥旁边的小店里喝了一杯热茶"
