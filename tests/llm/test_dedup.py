@@ -155,7 +155,7 @@ def test_lines_are_linked_through_any_line_of_a_bucket(docs):
 
 def test_crowded_runs_are_dealt_in_shares_and_stay_whole(docs, monkeypatch):
     """All lines share their beginning, made up for this test; every row of that run stays."""
-    monkeypatch.setattr(line_dedup, "SHARES", 4)
+    monkeypatch.setattr(line_dedup, "SAMPLE", 4)
     monkeypatch.setattr(line_dedup, "CROWDED", 2)
     rng, start = random.Random(9), "one two three"
     texts = docs(*(" ".join([start, *made_up_text(rng, 3)]) for _ in range(40)))
@@ -164,10 +164,22 @@ def test_crowded_runs_are_dealt_in_shares_and_stay_whole(docs, monkeypatch):
     shared = line_dedup._shared_buckets(texts, lines)
     run = shared.where(F.col("bucket") == F.xxhash64(*map(F.lit, start.split())))
     assert run.select("line").distinct().count() == run.count() == 40
+    assert shared.select("share").distinct().count() > 1
     plan = shared._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("posexplode") == 1  # the texts are taken apart once
 
 
+def test_lines_of_a_crowded_run_are_all_compared(docs, monkeypatch):
+    """Made-up lines with one beginning; each has a copy with a changed letter."""
+    monkeypatch.setattr(line_dedup, "SAMPLE", 2)
+    monkeypatch.setattr(line_dedup, "CROWDED", 2)
+    rng, texts = random.Random(10), []
+    for _ in range(30):
+        line = " ".join(["one two three", *made_up_text(rng, 9)])
+        texts += [line, line[:-1] + "x"]
+    assert removed(remove_repeated_lines(docs(*texts))) == set(range(1, 60, 2))
+
+
 def test_long_lines_without_spaces_stay_once(docs):
     # Made up for this test.
     line = "今天早上我们沿着河边走了很久然后在老桥旁边的小店里喝了一杯热茶"
