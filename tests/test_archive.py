@@ -132,6 +132,9 @@ def test_refreshes_resume_and_end_with_the_same_tables_as_a_single_build(spark,
     assert {"built", "skipped"} == {
         r.STATUS for r in read_build_log(spark, work).select("STATUS").distinct().collect()}
     assert spark_rows(monthly_refresh(spark, sample_dir, work, RUN_TS, AS_OF)) == log
+    # The stopped run's fact stays; of those that the second run wrote, only the newest does.
+    assert gen.list_generations(spark, table_store(work, "gold", "fact_order_items")) == [
+        str(min(days)), str(max(days))]
     for layer, name in [("silver", "silver_orders"), ("gold", "dim_product_scd2"),
                         ("gold", "fact_order_items"), ("snapshots", "customers_snapshot")]:
         stored = gen.read_current(spark, table_store(work, layer, name))
