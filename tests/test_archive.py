@@ -6,6 +6,7 @@ The people and values in these rows are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tidewater.plans.history import EMPLOYEE_HISTORY
 from tidewater.plans.refresh import monthly_refresh, read_build_log, table_store
 from tidewater.plans.settings import AS_OF, RUN_TS
 from tidewater.plans.warehouse import Warehouse
-from tidewater.session import new_work_dir
+from tidewater.session import new_work_dir, shuffles_freed
 from tidewater.sources import extracts as src
 
 JAN, FEB, MAR = [dt.datetime(2024, m, 1, 2, tzinfo=dt.timezone.utc) for m in (1, 2, 3)]
@@ -141,6 +142,24 @@ def test_refreshes_resume_and_end_with_the_same_tables_as_a_single_build(spark,
         assert spark_rows(stored) == spark_rows(getattr(jobs, name)(spark, sample_dir))
 
 
+def test_a_write_can_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        found = disk.getAllBlocks()
+        return {name for i in range(found.size())
+                if (name := found.apply(i).name()).startswith("shuffle_")}
+
+    before, path = shuffled(), new_work_dir(spark, "test-shuffles") + "/sevenths"
+    with shuffles_freed(spark):
+        spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count().write.parquet(path)
+    end = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert spark.read.parquet(path).count() == 7
+
+
 def test_the_last_refresh_reports_the_monthly_sales(spark, sample_dir):
     restated = jobs.result_restatements(spark, sample_dir)
     last = restated.where(F.col("REFRESH_DATE") == restated.agg(F.max("REFRESH_DATE")).scalar())
