@@ -13,7 +13,8 @@ from tidewater.llm.decontamination import find_leaks, remove_leaks
 from tidewater.llm.language_id import codewords, detect_language, train_language_model
 from tidewater.llm.language_model import discounts, score_texts
 from tidewater.llm.language_model import train_language_model as train_katz
-from tidewater.llm.packing import best_fit_places, default_tokenizer, pack_documents
+from tidewater.llm.packing import (WordTokenizer, best_fit_places, default_tokenizer,
+                                   pack_documents)
 from tidewater.llm.sharding import interleaved_shards
 from tidewater.llm.toxicity import find_thresholds, score_toxicity
 from tidewater.llm.url_filter import LISTED, judge_urls
@@ -70,6 +71,18 @@ def test_languages_are_told_apart(spark, docs):
     assert nothing["lang_pred"] == "und" and nothing["score"] == 0
 
 
+def test_words_are_encoded_once_whatever_marks_follow(monkeypatch):
+    monkeypatch.setattr("tidewater.llm.packing.CACHED_WORDS", 8)
+    tokenizer, encoded = WordTokenizer(default_tokenizer()), []
+    encode = tokenizer._encode
+    monkeypatch.setattr(tokenizer, "_encode", lambda texts: encoded.extend(texts) or encode(texts))
+    texts = ["ofheedblesh ofheedblesh, (ofheedblesh!)", "ofheedblesh. one two three",
+             "ofheedblesh?! four five", "İ.. don'!! it's, 7th; e\u0301, Ω. <|endoftext|>, ..."]
+    found = [next(tokenizer.ids([t])) for t in texts]
+    assert found == encode(texts)
+    assert sum(t.split().count("ofheedblesh") for t in encoded) == 1
+
+
 def test_toxic_word_is_learned_from_made_up_labels(spark, docs):
     texts = [f"w{i} w{i + 1} {'grumblefits' if i % 4 == 0 else 'fine'} w{i + 2}" for i in range(200)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)] + [(200, 7)],

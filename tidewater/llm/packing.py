@@ -30,11 +30,12 @@ from tidewater.llm.common import hash_unit, rank_within, read_table, stored
 
 CACHED_WORDS = 600_000
 LEARNED_TOGETHER = 4_000  # words that are encoded at a time
+MARKS = ".,;:!?*#&"  # after a letter or digit, they have ids of their own
 _ODD_SPACE = re.compile("[\x1c-\x1f]")  # white space to Python, not to the tokenizer
 
 
 class WordTokenizer:
-    """Token ids of texts for tokenizers that treat each word apart.
+    """Token ids of texts for tokenizers that treat each word, and the marks after it, apart.
 
     Words repeat, so their ids are kept (as little-endian 32-bit values) and a
     text's ids are those of its words in a row.
@@ -47,38 +48,62 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._words: dict[str, bytes] = {}
-        self._bar = self._encode(["|"])[0]
+        self._older: dict[str, bytes] = {}
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocab = self._tokenizer.get_vocab()
+        self._ends = np.zeros(max(vocab.values()) + 1, bool)
+        if suffix:
+            self._ends[[i for token, i in vocab.items() if token.endswith(suffix)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in
                 self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        """Encode words by the hundred, with bars between them to find the ends."""
-        plain = [w for w in words if "|" not in w]
-        bar = np.frombuffer(self._bar, "<u4")[0]
+        """Encode words of letters by the hundred, cut after tokens that end a word."""
+        plain = [w for w in words if w.isalpha()] if self._ends.any() else []
+        odd = [w for w in words if not w.isalpha()] if self._ends.any() else list(words)
         for i, ids in enumerate(self._encode(
-                [" | ".join(plain[i:i + 100]) for i in range(0, len(plain), 100)])):
-            some, values = plain[i * 100:i * 100 + 100], np.frombuffer(ids, "<u4")
-            ends = np.flatnonzero(values == bar)
-            if len(ends) != len(some) - 1:
-                self._words.update(zip(some, self._encode(some), strict=True))
+                [" ".join(plain[i:i + 100]) for i in range(0, len(plain), 100)])):
+            some = plain[i * 100:i * 100 + 100]
+            ends = np.flatnonzero(self._ends[np.frombuffer(ids, "<u4")]) * 4 + 4
+            if len(ends) != len(some):
+                odd += some
                 continue
-            cuts = [0, *(ends * 4 + 4).tolist(), len(ids) + 4]
-            for word, a, b in zip(some, cuts, cuts[1:], strict=False):
-                self._words[word] = ids[a:b - 4]
-        odd = [w for w in words if "|" in w]
+            start = 0
+            for word, end in zip(some, ends.tolist(), strict=True):
+                self._words[word] = ids[start:end]
+                start = end
         self._words.update(zip(odd, self._encode(odd), strict=True))
 
+    def _meet(self, words: set[str]) -> None:
+        """Have the ids of all these words in ``_words``."""
+        new, marked = [], {}
+        for word in words.difference(self._words):
+            if word in self._older:
+                self._words[word] = self._older[word]
+                continue
+            bare = word.rstrip(MARKS)
+            # Some capitals end in an accent when lowered, which would join the marks.
+            if bare != word and bare[-1:].lower().isalnum():
+                marked[word] = bare
+            else:
+                new.append(word)
+        for i in range(0, len(new), LEARNED_TOGETHER):
+            self._learn(new[i:i + LEARNED_TOGETHER])
+        if marked:
+            self._meet({*marked.values(), *(w[len(bare):] for w, bare in marked.items())})
+            for word, bare in marked.items():
+                self._words[word] = self._words[bare] + self._words[word[len(bare):]]
+
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """Token ids of each text; words that weren't seen before are learned first."""
-        if len(self._words) > CACHED_WORDS:
-            self._words.clear()
+        if len(self._words) > CACHED_WORDS // 2:
+            # Words still in use move back when they are met again; the others go next time.
+            self._older, self._words = self._words, {}
         # Split once: the same string objects also keep their hashes.
         split = list(map(str.split, texts))
-        new = list(set().union(*split).difference(self._words))
-        for i in range(0, len(new), LEARNED_TOGETHER):
-            self._learn(new[i:i + LEARNED_TOGETHER])
+        self._meet(set().union(*split))
         for text, words in zip(texts, split, strict=True):
             if _ODD_SPACE.search(text):
                 yield self._encode([text])[0]
