@@ -83,6 +83,23 @@ def test_words_are_encoded_once_whatever_marks_follow(monkeypatch):
     assert sum(t.split().count("ofheedblesh") for t in encoded) == 1
 
 
+def test_token_ids_are_not_shuffled_while_pieces_are_ranked(docs):
+    table = docs((1, "one two three"), (1, "one two three"), (1, "four five six"), (2, None))
+    packed = pack_documents(table, default_tokenizer(), capacity=8)
+
+    def nodes(plan):
+        yield plan
+        for i in range(plan.children().size()):
+            yield from nodes(plan.children().apply(i))
+
+    ranks = [n for n in nodes(packed._jdf.queryExecution().optimizedPlan())
+             if n.nodeName() == "Window"]
+    assert ranks and not any("ids#" in n.output().toString() for n in ranks)
+    rows = packed.collect()
+    assert sorted(r["length"] for r in rows) == [1, 4, 4, 4]
+    assert all(zlib.crc32(np.array(r["ids"], "<u4").tobytes()) == r["ids_crc32"] for r in rows)
+
+
 def test_toxic_word_is_learned_from_made_up_labels(spark, docs):
     texts = [f"w{i} w{i + 1} {'grumblefits' if i % 4 == 0 else 'fine'} w{i + 2}" for i in range(200)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)] + [(200, 7)],

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import hash_unit, rank_within, read_table, stored
+from tidewater.llm.common import attach, hash_unit, rank_within, read_table, stored
 
 CACHED_WORDS = 600_000
 LEARNED_TOGETHER = 4_000  # words that are encoded at a time
@@ -221,8 +221,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
                    keep_ids: bool = True) -> DataFrame:
     """Tokenise documents and pack them: the columns of ``token_pieces`` with
     ``sequence_id`` and ``offset``."""
-    return best_fit(stored(token_pieces(docs, tokenizer_path, capacity, keep_ids=keep_ids),
-                           "pieces"), capacity)
+    pieces = token_pieces(docs, tokenizer_path, capacity, keep_ids=keep_ids)
+    if not keep_ids:
+        return best_fit(stored(pieces, "pieces"), capacity)
+    # Packing shuffles its rows several times; the ids, most of the data, join them at the end.
+    numbered = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    placed = best_fit(numbered.drop("ids"), capacity)
+    return attach(placed, numbered.select("_row", "ids"), ["_row"]).select(
+        *pieces.columns, "sequence_id", "offset")
 
 
 def default_tokenizer() -> str:
